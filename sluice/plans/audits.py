@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import parse_count_tokens
 from sluice.functions.text import NULL_TOKENS, pad_key_or_null, zero_fill
-from sluice.plans.complaint_facts import COUNT_SOURCES, complaint_records, registry_keys
+from sluice.plans.complaint_facts import (
+    COUNT_SOURCES,
+    REGISTRY_KEYS_SQL,
+    TOKENS_SQL,
+    complaint_records,
+    key_sql,
+    registry_keys,
+    strip_sql,
+    zero_fill_sql,
+)
 from sluice.session import fresh_dir
 
 RECORD_ID = ("file_path", "line_no")
@@ -150,3 +159,65 @@ def _persisted(spark, df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(spark, f"families-{purpose}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --- reference SQL (DuckDB, over the record tables registered as views) ---------------------
+
+ZERO_FILL_SQL = f"SELECT file_path, line_no, cnpj AS raw, {zero_fill_sql('cnpj')} AS filled FROM bank_lines"
+
+PAD_KEY_OR_NULL_SQL = f"SELECT file_path, line_no, cnpj_if AS raw, {key_sql('cnpj_if')} AS key FROM complaint_lines"
+
+
+def _strict_count_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} IN {TOKENS_SQL} OR {strip_sql(c)} = '' THEN NULL ELSE CAST({strip_sql(c)} AS BIGINT) END AS {c}"
+
+
+PARSE_COUNT_SQL = (
+    "SELECT file_path, line_no, "
+    + ", ".join(_strict_count_sql(COUNT_SOURCES[c]) for c in ("customers", "ccs", "scr"))
+    + " FROM complaint_lines"
+)
+
+
+def _dup_sql(table: str, values: str) -> str:
+    return (
+        f"SELECT '{table}' AS dataset, (SELECT count(*) FROM {table}) AS n_records, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {values} FROM {table})) AS n_distinct, "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT {values} FROM {table})) AS n_repeated"
+    )
+
+
+DUPLICATE_RECORD_REPORT_SQL = " UNION ALL ".join(
+    [
+        _dup_sql("bank_lines", "* EXCLUDE (file_path, line_no)"),
+        _dup_sql("employer_lines", "* EXCLUDE (file_path, line_no)"),
+        _dup_sql("complaint_lines", "* EXCLUDE (file_path, line_no)"),
+    ]
+)
+
+REGISTRY_KEY_CONFLICTS_SQL = f"""
+WITH r AS (SELECT cnpj_key, NULLIF(segmento, '') AS seg, NULLIF(nome, '') AS nom FROM {REGISTRY_KEYS_SQL} WHERE cnpj_key IS NOT NULL),
+p AS (SELECT cnpj_key, seg, nom, count(*) AS n FROM r GROUP BY ALL)
+SELECT cnpj_key AS cnpj, count(*) AS n_variants, count(DISTINCT seg) AS n_segments, count(DISTINCT nom) AS n_names,
+       CAST(sum(n) AS BIGINT) AS n_records
+FROM p GROUP BY cnpj_key HAVING count(*) >= 2"""
+
+EMPLOYER_SOURCE_OVERLAP_SQL = """
+SELECT employer_name,
+       count(*) FILTER (WHERE cnpj IS NULL AND segmento IS NOT NULL) AS n_match,
+       count(*) FILTER (WHERE segmento IS NULL AND cnpj IS NOT NULL) AS n_match_less
+FROM employer_lines WHERE employer_name IS NOT NULL GROUP BY employer_name
+HAVING n_match > 0 AND n_match_less > 0"""
+
+_E_CNPJ = zero_fill_sql("NULLIF(e.cnpj, '')")
+_B_CNPJ = zero_fill_sql("NULLIF(b.cnpj, '')")
+UNMATCHED_EMPLOYERS_SQL = f"""
+SELECT e.file_path, e.line_no, {_E_CNPJ} AS cnpj, NULLIF(e.segmento, '') AS segmento, NULLIF(e.nome, '') AS nome
+FROM employer_lines e
+WHERE NOT EXISTS (SELECT 1 FROM bank_lines b WHERE {_B_CNPJ} = {_E_CNPJ})
+  AND NOT EXISTS (SELECT 1 FROM bank_lines b WHERE NULLIF(b.segmento, '') = NULLIF(e.segmento, '') AND NULLIF(b.nome, '') = NULLIF(e.nome, ''))"""
+
+NULL_TOKEN_CENSUS_SQL = f"""
+SELECT column_name, token, count(*) AS n_records FROM (
+  UNPIVOT (SELECT * EXCLUDE (file_path, line_no) FROM complaint_lines) ON COLUMNS(*) INTO NAME column_name VALUE token)
+WHERE token IN {TOKENS_SQL} GROUP BY column_name, token"""

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_whitespace
+from sluice.plans.complaint_facts import COMPLAINT_RECORDS_SQL as _RECS
+from sluice.plans.complaint_facts import KEYED_QUARTERS_SQL as _KQ
+from sluice.plans.complaint_facts import REGISTRY_KEYS_SQL as _REG
+from sluice.plans.complaint_facts import WS_CLASS_SQL as _WS
 from sluice.plans.complaint_facts import complaint_records, keyed_quarters, registry_keys
+from sluice.plans.complaint_facts import strip_sql as _strip
 
 
 def _year_quarter(qidx):
@@ -285,3 +290,128 @@ def mojibake_names(lines: DataFrame) -> DataFrame:
     as_utf8 = F.encode(F.col("name"), "ISO-8859-1").cast("string")
     repaired = F.when(latin1, F.when(F.is_valid_utf8(as_utf8), as_utf8))
     return per_name.select("name", "n_records", repaired.alias("repaired"))
+
+
+# --- reference SQL (DuckDB, over the record tables registered as views) ---------------------
+
+_QUARTER_TOTALS = f"(SELECT key, year, quarter, qidx, sum(total) AS total FROM {_KQ} GROUP BY ALL HAVING sum(total) IS NOT NULL)"
+
+COMPLAINTS_PER_BANK_QUARTER_SQL = f"""
+SELECT key, year, quarter, count(*) AS n_records, sum(upheld) AS upheld, sum(regulated_other) AS regulated_other,
+       sum(unregulated) AS unregulated, sum(total) AS total
+FROM {_KQ} GROUP BY key, year, quarter"""
+
+QUARTERLY_BANK_RANKING_SQL = f"""
+WITH g AS (SELECT year, quarter, categoria, key, sum(upheld) AS upheld, sum(customers) AS customers
+           FROM {_KQ} WHERE categoria IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, upheld / customers * 1000000.0 AS idx FROM g WHERE upheld IS NOT NULL AND customers > 0)
+SELECT year, quarter, categoria, key, upheld, customers, idx,
+       CAST(dense_rank() OVER (PARTITION BY year, quarter, categoria ORDER BY idx DESC) AS INTEGER) AS rank
+FROM s"""
+
+TOP_BANKS_BY_COMPLAINTS_SQL = f"""
+SELECT year, quarter, position, key, total FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter ORDER BY total DESC, key ASC) AS INTEGER) AS position
+  FROM {_QUARTER_TOTALS}) WHERE position <= 10"""
+
+QUARTER_OVER_QUARTER_CHANGE_SQL = f"""
+SELECT a.key, a.year, a.quarter, a.total, b.total AS previous_total, a.total - b.total AS change,
+       CASE WHEN b.total <> 0 THEN (a.total - b.total) / b.total * 100.0 END AS pct_change
+FROM {_QUARTER_TOTALS} a LEFT JOIN {_QUARTER_TOTALS} b ON a.key = b.key AND b.qidx = a.qidx - 1"""
+
+ROLLING_FOUR_QUARTER_COMPLAINTS_SQL = f"""
+WITH t AS (SELECT key, year, quarter, qidx, coalesce(sum(total), 0) AS total FROM {_KQ} GROUP BY ALL)
+SELECT a.key, a.year, a.quarter, CAST(a.total AS BIGINT) AS total, CAST(sum(b.total) AS BIGINT) AS rolling_total,
+       CAST(count(*) AS INTEGER) AS n_quarters
+FROM t a JOIN t b ON a.key = b.key AND b.qidx BETWEEN a.qidx - 3 AND a.qidx
+GROUP BY a.key, a.year, a.quarter, a.total"""
+
+SEGMENT_QUARTER_SUMMARY_SQL = f"""
+WITH seg AS (SELECT cnpj_key, min(NULLIF(segmento, '')) AS segment FROM {_REG} WHERE cnpj_key IS NOT NULL GROUP BY cnpj_key)
+SELECT seg.segment, r.year, r.quarter, count(DISTINCT r.key) AS n_institutions, count(*) AS n_records, sum(r.total) AS total
+FROM {_KQ} r LEFT JOIN seg ON r.key = seg.cnpj_key GROUP BY seg.segment, r.year, r.quarter"""
+
+COMPLAINT_ROLLUP_SQL = f"""
+SELECT year, quarter, categoria,
+       CAST(CASE grouping(year, quarter, categoria) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       count(*) AS n_records, sum(total) AS total
+FROM {_KQ} GROUP BY ROLLUP (year, quarter, categoria)"""
+
+COMPLAINTS_QUARTER_PIVOT_SQL = f"""
+SELECT key, year, sum(CASE WHEN quarter = 1 THEN total END) AS q1, sum(CASE WHEN quarter = 2 THEN total END) AS q2,
+       sum(CASE WHEN quarter = 3 THEN total END) AS q3, sum(CASE WHEN quarter = 4 THEN total END) AS q4,
+       sum(total) AS year_total
+FROM {_KQ} GROUP BY key, year"""
+
+_SPACED = f"regexp_replace(instituicao_financeira, '{_WS}+', ' ', 'g')"
+_FOLDED = f"upper({_strip(_SPACED)})"
+
+INSTITUTION_NAME_VARIANTS_SQL = f"""
+WITH r AS (SELECT key, instituicao_financeira, {_FOLDED} AS folded FROM {_RECS}
+           WHERE key IS NOT NULL AND instituicao_financeira IS NOT NULL),
+f AS (SELECT key, folded, count(*) AS n FROM r GROUP BY key, folded),
+top AS (SELECT key, folded AS top_name FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY n DESC, folded ASC) AS rn FROM f) WHERE rn = 1)
+SELECT r.key, count(DISTINCT r.instituicao_financeira) AS n_exact, count(DISTINCT r.folded) AS n_folded, any_value(top.top_name) AS top_name
+FROM r JOIN top ON r.key = top.key GROUP BY r.key"""
+
+CATEGORY_SHARE_PER_QUARTER_SQL = f"""
+WITH c AS (SELECT year, quarter, categoria, CAST(sum(coalesce(total, 0)) AS BIGINT) AS total FROM {_KQ} GROUP BY ALL)
+SELECT year, quarter, categoria, total,
+       CASE WHEN sum(total) OVER (PARTITION BY year, quarter) <> 0 THEN total / sum(total) OVER (PARTITION BY year, quarter) END AS share
+FROM c"""
+
+INSTITUTION_ACTIVITY_SPAN_SQL = f"""
+WITH k AS (SELECT key, min(qidx) AS f, max(qidx) AS l, count(DISTINCT qidx) AS n FROM {_KQ} GROUP BY key)
+SELECT key, CAST(f // 4 AS INTEGER) AS first_year, CAST(f % 4 + 1 AS INTEGER) AS first_quarter,
+       CAST(l // 4 AS INTEGER) AS last_year, CAST(l % 4 + 1 AS INTEGER) AS last_quarter,
+       n AS n_quarters, CAST(l - f + 1 - n AS BIGINT) AS n_gaps
+FROM k"""
+
+HEAVY_HITTER_INSTITUTIONS_SQL = f"""
+WITH r AS (SELECT key FROM {_RECS} WHERE key IS NOT NULL),
+k AS (SELECT key, count(*) AS n_records FROM r GROUP BY key)
+SELECT key, n_records, n_records / (SELECT count(*) FROM r) AS share FROM k
+WHERE n_records >= 0.01 * (SELECT count(*) FROM r)"""
+
+COMPLAINT_SPIKE_FLAGS_SQL = f"""
+WITH t AS {_QUARTER_TOTALS},
+o AS (SELECT a.key, a.year, a.quarter, a.total, count(b.total) AS n_other, avg(b.total) AS mean, stddev_pop(b.total) AS sd
+      FROM t a JOIN t b ON a.key = b.key AND b.qidx <> a.qidx GROUP BY a.key, a.year, a.quarter, a.total)
+SELECT key, year, quarter, total, mean, sd FROM o WHERE n_other >= 4 AND total > mean + 3 * sd"""
+
+CUSTOMER_COUNT_CONSISTENCY_SQL = f"""
+SELECT file_path, line_no, ccs, scr, customers AS total_customers FROM {_RECS}
+WHERE customers IS NOT NULL AND ccs IS NOT NULL AND scr IS NOT NULL
+  AND (customers < greatest(ccs, scr) OR customers > ccs + scr)"""
+
+COMPLAINT_TOTAL_MISMATCH_SQL = f"""
+SELECT file_path, line_no, key, upheld + regulated_other + unregulated AS parts_sum, total,
+       total - (upheld + regulated_other + unregulated) AS difference
+FROM {_RECS}
+WHERE upheld IS NOT NULL AND regulated_other IS NOT NULL AND unregulated IS NOT NULL AND total IS NOT NULL
+  AND total <> upheld + regulated_other + unregulated"""
+
+_INDICE = _strip("indice")
+INDICE_MISMATCH_SQL = f"""
+WITH r AS (SELECT file_path, line_no,
+    CASE WHEN regexp_full_match({_INDICE}, '[+-]?[0-9]+(,[0-9]+)?') THEN CAST(replace({_INDICE}, ',', '.') AS DECIMAL(20,2)) END AS indice_value,
+    CASE WHEN upheld IS NOT NULL AND customers > 0 THEN CAST(round(CAST(upheld AS DECIMAL(38,10)) * 1000000 / customers, 2) AS DECIMAL(20,2)) END AS expected
+  FROM {_RECS})
+SELECT * FROM r WHERE indice_value IS NOT NULL AND expected IS NOT NULL AND abs(indice_value - expected) > 0.01"""
+
+INVALID_KEY_REPORT_SQL = f"""
+SELECT key, count(*) AS n_records, min(cnpj_if) AS min_raw FROM {_RECS}
+WHERE key IS NOT NULL AND NOT regexp_full_match(key, '[0-9]{{8}}') GROUP BY key"""
+
+ORPHAN_COMPLAINTS_SQL = f"""
+SELECT key, count(*) AS n_records, sum(total) AS total_complaints, count(DISTINCT instituicao_financeira) AS n_names
+FROM {_RECS} WHERE key IS NOT NULL AND key NOT IN (SELECT cnpj_key FROM {_REG} WHERE cnpj_key IS NOT NULL)
+GROUP BY key"""
+
+BANKS_WITHOUT_COMPLAINTS_SQL = f"""
+SELECT cnpj_key AS cnpj, count(*) AS n_registry_records, min(nome) AS min_nome FROM {_REG}
+WHERE cnpj_key IS NOT NULL AND cnpj_key NOT IN (SELECT key FROM {_RECS} WHERE key IS NOT NULL)
+GROUP BY cnpj_key"""
+
+APPROX_DISTINCT_INSTITUTIONS_SQL = f"""
+SELECT year, quarter, CAST(count(DISTINCT key) AS DOUBLE) AS est_institutions FROM {_KQ} GROUP BY year, quarter"""

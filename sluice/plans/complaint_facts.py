@@ -68,3 +68,49 @@ def registry_keys(bank_lines: DataFrame) -> DataFrame:
     from sluice.functions.text import zero_fill
 
     return bank_lines.withColumn("cnpj_key", zero_fill(F.nullif(F.col("cnpj"), F.lit(""))))
+
+
+# --- the same record rules in DuckDB SQL, used by the reference queries of the analytics -----
+
+# Unicode White_Space as a regular-expression class (DuckDB's \s is ASCII only).
+WS_CLASS_SQL = r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)) + ")"
+
+
+def strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{WS_CLASS_SQL}+|{WS_CLASS_SQL}+$', '', 'g')"
+
+
+def zero_fill_sql(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN length({x}) >= 8 THEN {x} "
+        f"WHEN substr({x}, 1, 1) IN ('-', '+') THEN substr({x}, 1, 1) || lpad(substr({x}, 2), 7, '0') "
+        f"ELSE lpad({x}, 8, '0') END"
+    )
+
+
+def key_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL OR {x} IN {TOKENS_SQL} OR regexp_full_match({x}, '{WS_CLASS_SQL}*') THEN NULL ELSE {zero_fill_sql(x)} END"
+
+
+def count_sql(x: str) -> str:
+    s = strip_sql(x)
+    return f"CASE WHEN {s} IS NULL OR {s} IN {TOKENS_SQL} THEN NULL ELSE CAST({s} AS BIGINT) END"
+
+
+YEAR_SQL = f"CASE WHEN regexp_full_match({strip_sql('ano')}, '[0-9]{{1,9}}') THEN CAST({strip_sql('ano')} AS INTEGER) END"
+QUARTER_SQL = "CASE WHEN regexp_matches(trimestre, '^[1-4]') THEN CAST(substr(trimestre, 1, 1) AS INTEGER) END"
+
+# All complaint records with the derived columns, as a DuckDB subquery.
+COMPLAINT_RECORDS_SQL = (
+    "(SELECT *, "
+    + f"{key_sql('cnpj_if')} AS key, {YEAR_SQL} AS year, {QUARTER_SQL} AS quarter, "
+    + ", ".join(f"{count_sql(src)} AS {name}" for name, src in COUNT_SOURCES.items())
+    + " FROM complaint_lines)"
+)
+KEYED_QUARTERS_SQL = f"(SELECT *, year * 4 + quarter - 1 AS qidx FROM {COMPLAINT_RECORDS_SQL} WHERE key IS NOT NULL AND year IS NOT NULL AND quarter IS NOT NULL)"
+_REGISTRY_CNPJ = "NULLIF(cnpj, '')"
+REGISTRY_KEYS_SQL = f"(SELECT *, {zero_fill_sql(_REGISTRY_CNPJ)} AS cnpj_key FROM bank_lines)"

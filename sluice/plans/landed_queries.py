@@ -300,7 +300,10 @@ def rating_vs_complaint_index(spark: SparkSession, root: str) -> DataFrame:
     )
     joined = per_bank.join(facts, "cnpj").where(F.col("rating").isNotNull() & (F.col("customers") > 0))
     scored = joined.withColumn("idx", F.col("upheld") / F.col("customers") * F.lit(1000000.0))
-    return scored.groupBy("segment").agg(F.count(F.lit(1)).alias("n_banks"), F.corr("rating", "idx").alias("pearson"))
+    defined = (F.count(F.lit(1)) >= 2) & (F.var_pop("rating") > 0) & (F.var_pop("idx") > 0)
+    return scored.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_banks"), F.when(defined, F.corr("rating", "idx")).alias("pearson")
+    )
 
 
 def report_growth_since_cutoff(spark: SparkSession, root: str, cutoff: datetime | None = None) -> DataFrame:
