@@ -107,12 +107,14 @@ def clean_employers(raw: DataFrame) -> DataFrame:
     return typed.withColumn("CNPJ", zero_fill("CNPJ")).distinct()
 
 
-def clean_complaints(raw: DataFrame) -> DataFrame:
+def clean_complaints(raw: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trusted complaints: missing-value tokens to NULL in every column, the guarded join key
-    and parsed customer counts. Duplicates and re-delivered records are kept."""
-    df = _with_columns(raw.drop(SOURCE_FILE, "LINE_NO"), S.COMPLAINT_COLUMNS)
-    extras = sorted((c for c in df.columns if c not in S.COMPLAINT_COLUMNS), key=_unnamed_order)
-    cols = []
+    and parsed customer counts. Duplicates and re-delivered records are kept. ``keep`` names
+    scan columns (SOURCE_FILE, LINE_NO) to carry through in front."""
+    drop = [c for c in (SOURCE_FILE, "LINE_NO") if c not in keep]
+    df = _with_columns(raw.drop(*drop), S.COMPLAINT_COLUMNS)
+    extras = sorted((c for c in df.columns if c not in S.COMPLAINT_COLUMNS + list(keep)), key=_unnamed_order)
+    cols = [F.col(c) for c in keep]
     for name in S.COMPLAINT_COLUMNS + extras:
         value = null_tokens_to_null(name)
         if name == "CNPJ_IF":

@@ -18,7 +18,7 @@ class LandedFile:
     modified_ms: int
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -27,13 +27,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (e.g. 'file:/data/x' for '/data/x')."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return fs.makeQualified(hpath).toString()
 
 
 def list_landed_files(spark: SparkSession, pattern: str) -> list[LandedFile]:
     """Files matching a glob, zero-byte files included, sorted by path. No match gives []."""
-    fs, hpath = _fs_and_path(spark, pattern)
+    fs, hpath = hadoop_fs(spark, pattern)
     statuses = fs.globStatus(hpath)
     if statuses is None:
         return []
@@ -46,20 +46,20 @@ def list_landed_files(spark: SparkSession, pattern: str) -> list[LandedFile]:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = _fs_and_path(spark, src)
-    _, hdst = _fs_and_path(spark, dst)
+    fs, hsrc = hadoop_fs(spark, src)
+    _, hdst = hadoop_fs(spark, dst)
     if not fs.rename(hsrc, hdst):
         raise IOError(f"could not rename {src} to {dst}")
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file (a marker or pointer), replacing it."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -68,7 +68,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return None
     jvm = spark.sparkContext._jvm
@@ -82,5 +82,5 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a path this process created itself (staging output); never used on inputs."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     fs.delete(hpath, True)
