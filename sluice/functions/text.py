@@ -29,10 +29,15 @@ NULL_TOKENS = (
     "null",
 )
 
-# Java regular expressions in Unicode mode: \s then covers tab, no-break space and the other
-# Unicode white-space characters, which Spark's trim() leaves in place.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
-_ONLY_WHITESPACE = r"(?U)^\s*$"
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break space,
+# ogham space mark, en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space. Spark's one-argument trim() only removes
+# the plain space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -41,12 +46,12 @@ def _col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove Unicode white space from both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the value is empty or only Unicode white space; NULL for NULL."""
-    return _col(c).rlike(_ONLY_WHITESPACE)
+    return strip_whitespace(c) == ""
 
 
 def empty_to_null(c: Column | str) -> Column:
@@ -81,3 +86,4 @@ def pad_key_or_null(c: Column | str, width: int = 8, tokens: tuple[str, ...] = N
     c = _col(c)
     usable = ~c.isin(list(tokens)) & ~is_blank(c)
     return F.when(usable, zero_fill(c, width))
+

@@ -21,7 +21,7 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -44,13 +44,6 @@ class DelimitedDialect:
     multi_line: bool = True
 
 
-def _relative(path: Column, root: str | None) -> Column:
-    if root is None:
-        return path
-    prefix = root.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
-
-
 def read_header_lines(spark: SparkSession, paths: list[str], dialect: DelimitedDialect) -> DataFrame:
     """One row per non-empty file: ``file_path`` (qualified URI) and ``header`` (its first line,
     decoded with the dialect's encoding, without the line end)."""
@@ -75,6 +68,14 @@ def read_header_lines(spark: SparkSession, paths: list[str], dialect: DelimitedD
     )
 
 
+def _quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _group_scan(
     spark: SparkSession,
     paths: list[str],
@@ -83,32 +84,37 @@ def _group_scan(
     root: str | None,
     with_line_no: bool,
 ) -> DataFrame:
-    fields = [StructField(f"_f{i}", StringType()) for i in range(len(names))]
-    schema = StructType(fields + [StructField(_EXTRA, StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", dialect.separator)
-        .option("encoding", dialect.encoding)
-        .option("quote", dialect.quote)
-        .option("escape", dialect.quote)
-        .option("multiLine", dialect.multi_line)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
-    file_path = F.col("_metadata.file_path")
+    schema = ", ".join([f"_f{i} string" for i in range(len(names))] + [f"{_EXTRA} string"])
+    options = {
+        "header": True,
+        "sep": dialect.separator,
+        "encoding": dialect.encoding,
+        "quote": dialect.quote,
+        "escape": dialect.quote,
+        "multiLine": dialect.multi_line,
+        "mode": "PERMISSIVE",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    raw = spark.read.schema(schema).options(**options).csv(paths)
+    if root is None:
+        source = "_metadata.file_path"
+    else:
+        prefix = root.rstrip("/") + "/"
+        source = (
+            f"CASE WHEN startswith(_metadata.file_path, {_sql_text(prefix)}) "
+            f"THEN substring(_metadata.file_path, {len(prefix) + 1}) ELSE _metadata.file_path END"
+        )
     # A record with more fields than its header is rejected; shorter records are NULL-padded.
-    checked_first = F.when(F.col(_EXTRA).isNull(), F.col("_f0")).otherwise(
-        F.raise_error(F.concat(F.lit("record with more fields than its header in "), file_path))
+    first = (
+        f"CASE WHEN {_EXTRA} IS NULL THEN _f0 ELSE raise_error(concat("
+        f"'record with more fields than its header in ', _metadata.file_path)) END"
     )
-    cols = [_relative(file_path, root).alias(SOURCE_FILE)]
+    exprs = [f"{source} AS {SOURCE_FILE}"]
     if with_line_no:
-        cols += [file_path.alias("_qualified"), F.col("_metadata.file_block_start").alias("_block")]
-        cols += [F.monotonically_increasing_id().alias("_seq")]
-    cols += [(checked_first if i == 0 else F.col(f"_f{i}")).alias(name) for i, name in enumerate(names)]
-    df = raw.select(*cols)
+        exprs += ["_metadata.file_path AS _qualified", "_metadata.file_block_start AS _block", "monotonically_increasing_id() AS _seq"]
+    exprs += [f"{first if i == 0 else f'_f{i}'} AS {_quote_name(name)}" for i, name in enumerate(names)]
+    df = raw.selectExpr(*exprs)
     if with_line_no:
         order = Window.partitionBy("_qualified").orderBy("_block", "_seq")
         df = df.withColumn(LINE_NO, F.row_number().over(order).cast("long")).drop("_qualified", "_block", "_seq")
