@@ -28,7 +28,7 @@ from sluice.plans import schema as S
 from sluice.session import fresh_dir
 from sluice.sinks.jdbc import Warehouse, replace_jdbc_table
 from sluice.sinks.parquet import replace_parquet
-from sluice.sources.delimited import SOURCE_FILE, DelimitedDialect, scan_delimited
+from sluice.sources.delimited import SOURCE_FILE, DelimitedDialect, known_headers, scan_delimited
 from sluice.sources.files import LandedFile, delete_own, list_landed_files, path_exists, qualify
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,8 @@ def scan_dataset(
     nonempty = [f.path for f in files if f.size > 0]
     if not nonempty:
         raise NoFilesFound(f"every {dataset} file under {root} is empty")
-    return scan_delimited(spark, nonempty, DIALECTS[dataset], root=qroot, with_line_no=with_line_no)
+    headers = known_headers(spark, files, DIALECTS[dataset])
+    return scan_delimited(spark, nonempty, DIALECTS[dataset], root=qroot, with_line_no=with_line_no, headers=headers)
 
 
 def _with_columns(df: DataFrame, required: list[str], dtype: str = "string") -> DataFrame:

@@ -186,11 +186,17 @@ def sink_jdbc_replace(spark: SparkSession, root: str, warehouse: Warehouse) -> D
     return read_jdbc_table(spark, warehouse, S.REPORT_TABLE)
 
 
-# --- audits over the trusted tables ----------------------------------------------------------
+# --- audits over the zone tables a refresh wrote ------------------------------------------------
+
+def _zone(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The trusted banks, employers and complaints written under ``root``."""
+    return tuple(spark.read.parquet(jobs.trusted_path(root, d)) for d in (S.BANKS, S.EMPLOYERS, S.COMPLAINTS))
+
 
 def employer_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Employer ratings per bank segment over the matched rows that have an employer."""
-    matched = match_on_key_sets(spark, root).where(F.col("EMPLOYER_NAME").isNotNull())
+    banks, employers, _ = _zone(spark, root)
+    matched = jobs.matched_rows(banks, employers).where(F.col("EMPLOYER_NAME").isNotNull())
     return matched.groupBy("SEGMENTO").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("CNPJ").alias("n_banks"),
@@ -205,8 +211,7 @@ def employer_rating_summary(spark: SparkSession, root: str) -> DataFrame:
 def match_case_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Bank rows by how they match employers (both, id_only, name_only, none), with the number
     of matched rows they produce."""
-    banks = jobs.trusted_banks_from(spark, root)
-    employers = jobs.trusted_employers_from(spark, root)
+    banks, employers, _ = _zone(spark, root)
     ids = employers.where(F.col("CNPJ").isNotNull()).select(F.col("CNPJ").alias("_id")).distinct().withColumn("by_id", F.lit(True))
     names = (
         employers.where(F.col("SEGMENTO").isNotNull() & F.col("NOME").isNotNull())
@@ -240,11 +245,9 @@ def match_case_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def report_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per bank CNPJ: matched rows, complaint rows and report rows (n_report is n_matched times
     the larger of 1 and n_complaints)."""
-    banks = jobs.trusted_banks_from(spark, root)
-    employers = jobs.trusted_employers_from(spark, root)
-    complaints = jobs.trusted_complaints_from(spark, root)
+    banks, employers, complaints = _zone(spark, root)
     matched = jobs.matched_rows(banks, employers)
-    report = jobs.delivery_report(banks, employers, complaints)
+    report = spark.read.parquet(jobs.report_path(root))
     cnpjs = banks.where(F.col("CNPJ").isNotNull()).select(F.col("CNPJ").alias("cnpj")).distinct()
     n_matched = matched.groupBy(F.col("CNPJ").alias("cnpj")).agg(F.count(F.lit(1)).alias("n_matched"))
     n_complaints = complaints.where(F.col("CNPJ_IF").isNotNull()).groupBy(F.col("CNPJ_IF").alias("cnpj")).agg(
@@ -258,9 +261,7 @@ def report_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
 def bank_quarter_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per bank and quarter: its employer rating and its complaint totals, each complaint
     counted once (not once per report row)."""
-    banks = jobs.trusted_banks_from(spark, root)
-    employers = jobs.trusted_employers_from(spark, root)
-    complaints = jobs.trusted_complaints_from(spark, root)
+    banks, employers, complaints = _zone(spark, root)
     matched = jobs.matched_rows(banks, employers)
     ratings = matched.where(F.col("CNPJ").isNotNull()).groupBy(F.col("CNPJ").alias("cnpj")).agg(
         F.avg("GERAL").alias("rating"), F.count("EMPLOYER_NAME").alias("n_reviews")
@@ -289,9 +290,7 @@ def _count(name: str):
 def rating_vs_complaint_index(spark: SparkSession, root: str) -> DataFrame:
     """Per segment, the Pearson correlation between banks' overall employer rating and their
     upheld complaints per million customers."""
-    banks = jobs.trusted_banks_from(spark, root)
-    employers = jobs.trusted_employers_from(spark, root)
-    complaints = jobs.trusted_complaints_from(spark, root)
+    banks, employers, complaints = _zone(spark, root)
     matched = jobs.matched_rows(banks, employers).where(F.col("CNPJ").isNotNull())
     per_bank = matched.groupBy(F.col("CNPJ").alias("cnpj")).agg(F.avg("GERAL").alias("rating"), F.min("SEGMENTO").alias("segment"))
     facts = complaints.where(F.col("CNPJ_IF").isNotNull()).groupBy(F.col("CNPJ_IF").alias("cnpj")).agg(

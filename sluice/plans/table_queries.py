@@ -14,7 +14,7 @@ from sluice.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "complaint_lines")
+    return read_table(spark, folder, "complaint_lines", spread=True)
 
 
 def _banks(spark: SparkSession, folder: str) -> DataFrame:

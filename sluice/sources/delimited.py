@@ -18,6 +18,7 @@ file whole in one task; files are the unit of work and stay bounded in size).
 from __future__ import annotations
 
 import logging
+import threading
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.functions.headers import check_names, header_names
+from sluice.sources.files import LandedFile
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +46,27 @@ class DelimitedDialect:
     multi_line: bool = True
 
 
+# Header lines already read, keyed by (path, size, modification time, encoding): a landed file
+# that keeps its size and time keeps its header, so repeated scans skip the header pass.
+_HEADERS: dict[tuple[str, int, int, str], str] = {}
+_HEADERS_LOCK = threading.Lock()
+
+
+def known_headers(spark: SparkSession, files: list[LandedFile], dialect: DelimitedDialect) -> dict[str, str]:
+    """Header line of every non-empty file in ``files``, reading only those not seen before."""
+    keys = {f.path: (f.path, f.size, f.modified_ms, dialect.encoding) for f in files if f.size > 0}
+    with _HEADERS_LOCK:
+        missing = [p for p, k in keys.items() if k not in _HEADERS]
+    if missing:
+        fresh = {r["file_path"]: r["header"] for r in read_header_lines(spark, missing, dialect).collect()}
+        with _HEADERS_LOCK:
+            for path, header in fresh.items():
+                if path in keys:
+                    _HEADERS[keys[path]] = header
+    with _HEADERS_LOCK:
+        return {p: _HEADERS[k] for p, k in keys.items() if k in _HEADERS}
+
+
 def read_header_lines(spark: SparkSession, paths: list[str], dialect: DelimitedDialect) -> DataFrame:
     """One row per non-empty file: ``file_path`` (qualified URI) and ``header`` (its first line,
     decoded with the dialect's encoding, without the line end)."""

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    With ``spread``, a table that arrives as fewer input splits than the session has task
+    slots (say one large row group) is redistributed round-robin before the per-record work,
+    so that work runs on every core. A table stored as many splits, as any large table is, is
+    left alone: no shuffle is added where the scan already runs in parallel.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
