@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import audits, complaint_analytics as ca, manifest
+from sluice.plans import audits, complaint_analytics as ca, manifest, modeling
 from sluice.sources.tables import read_table
 
 
@@ -168,3 +168,11 @@ def late_files(spark, folder):
 
 def redelivered_files(spark, folder):
     return manifest.redelivered_files(_files(spark, folder), _lines(spark, folder))
+
+
+def complaint_volume_forecast(spark, folder):
+    return modeling.complaint_volume_forecast(_lines(spark, folder))
+
+
+def institution_complaint_clusters(spark, folder):
+    return modeling.institution_complaint_clusters(_lines(spark, folder))
