@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import audits, complaint_analytics as ca, manifest, modeling
+from sluice.plans import audits, complaint_analytics as ca, manifest, modeling, name_matching
 from sluice.sources.tables import read_table
 
 
@@ -176,3 +176,7 @@ def complaint_volume_forecast(spark, folder):
 
 def institution_complaint_clusters(spark, folder):
     return modeling.institution_complaint_clusters(_lines(spark, folder))
+
+
+def employer_bank_similarity_match(spark, folder):
+    return name_matching.employer_bank_similarity_match(_employers(spark, folder), _banks(spark, folder))
