@@ -135,3 +135,25 @@ def test_approximate_quantiles_within_rank_tolerance(spark, data_dir):
 
 def test_normalize_name_applied_once():
     assert normalize_name(normalize_name("col_1")) == "COL_1"
+
+
+def test_mojibake_names_match_python(spark, data_dir):
+    import re
+    from collections import Counter
+
+    from sluice.plans.complaint_analytics import mojibake_names
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/complaint_lines.parquet")
+    got = {(r.name, r.n_records, r.repaired) for r in mojibake_names(lines).collect()}
+    names = Counter(r[0] for r in lines.select("instituicao_financeira").collect() if r[0] is not None)
+    want = set()
+    for name, n in names.items():
+        if not re.search("Ã[\u0080-¿]", name):
+            continue
+        try:
+            repaired = name.encode("latin-1").decode("utf-8")
+        except (UnicodeEncodeError, UnicodeDecodeError):
+            repaired = None
+        want.add((name, n, repaired))
+    assert got == want
+    assert len(want) > 0
