@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data: ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh temporary folder is created
-    and registered as the checkpoint directory, so ``DataFrame.checkpoint()`` works too.
+    A session that runs in one process (``local[...]``) and names no folder gets a fresh
+    temporary one. On a cluster there is no safe default, since executors do not see each
+    other's disks, so a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -21,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="sluice-checkpoints-")
     sc.setCheckpointDir(folder)
     return folder
@@ -29,3 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared folder (not created here)."""
     return f"{shared_dir(spark)}/sluice-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage: later steps neither repeat the work behind ``df`` nor lose it with an
+    executor.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
