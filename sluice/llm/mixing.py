@@ -107,6 +107,13 @@ def _just_below(value: float) -> float:
     return value - 1e-12 * max(1.0, value)
 
 
+def mixed_copies(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as it is taken, sorted by finish time."""
+    sized = docs.withColumn("mix_size", word_count(F.col("text")))
+    copies = mix(sized, "mix_size", **options).withColumn("finish_time", F.explode("finish_times"))
+    return copies.orderBy("finish_time").select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all ``documents`` takes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))

@@ -139,7 +139,7 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, max_
     return [own.tolist() for own in _runs(where[order], order)[1]]
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, group_tokens: int = 1 << 24) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, group_tokens: int = 1 << 23) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (the place in the sequence, without gaps from 0) to pieces
     of ``length`` 1 to ``capacity``. All other columns stay, repeated rows too.
 

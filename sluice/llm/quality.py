@@ -58,13 +58,15 @@ def _bytes_in(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the rules. Distances are those to the closest language."""
+    """Limits of the rules. Distances are those to the closest language; ``max_both`` is the limit of
+    their sum, for texts that are somewhat odd in both."""
 
     min_words: int = 50
     max_repeated_percent: int = 50
     max_class_distance: float = 0.25
     min_chars_for_classes: int = 200
-    max_word_distance: float = 0.6
+    max_word_distance: float = 0.45
+    max_both: float = 0.53
     min_words_for_common: int = 100
 
 
@@ -93,12 +95,10 @@ def learn_references(docs: DataFrame, common_words: int = 100, min_share: float
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, counts in words.items():
-                keep = [(w, n) for w, n in counts.items() if w.decode().isalpha()]
-                rest = counts.total() - sum(n for _, n in keep)
-                rows = [("word", w, n) for w, n in keep] + [("total", b"", rest + sum(n for _, n in keep))]
-                rows += [("class", str(i).encode(), int(n)) for i, n in enumerate(classes[lang])]
-                kind, key, n = zip(*rows, strict=True)
-                columns = [pa.array([lang] * len(rows)), pa.array(kind), pa.array(key, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())]
+                keys = [*counts, b"", *(str(i).encode() for i in range(len(CLASSES)))]
+                n = np.r_[np.fromiter(counts.values(), np.int64, len(counts)), counts.total(), classes[lang]]
+                kinds = np.repeat(["word", "total", "class"], [len(counts), 1, len(CLASSES)])
+                columns = [pa.array(np.repeat(lang, len(n)), pa.string()), pa.array(kinds, pa.string()), pa.array(keys, pa.binary()).cast(pa.string()), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "kind", "key", "n"])
             words.clear()
             classes.clear()
@@ -113,6 +113,7 @@ def learn_references(docs: DataFrame, common_words: int = 100, min_share: float
 
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").cast("string"), F.col("text").cast("string"))
     counts = known.mapInArrow(run, "lang string, kind string, key string, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
+    counts = counts.where((F.col("kind") != "word") | F.col("key").rlike(r"^\p{L}+$"))
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")))
     top = ranked.where((F.col("kind") != "word") | (F.col("rank") <= common_words))
     per_lang = top.groupBy("lang").agg(
@@ -175,6 +176,8 @@ def judge(text: bytes, refs: References, rules: Rules) -> tuple:
         shares[-1] = 1 - common.total() / n_words
         word_distance = float(jensen_shannon(shares, refs.shares).min())
     odd = (class_distance or 0) > rules.max_class_distance or (word_distance or 0) > rules.max_word_distance
+    if class_distance is not None and word_distance is not None:
+        odd = odd or class_distance + word_distance > rules.max_both
     return (n_words, word_chars, int(seen[list(_SYMBOLS)].sum()), len(lines) - len(set(lines)), n_repeat,
             base_failed, not base_failed and not odd, class_distance, word_distance)
 
@@ -206,6 +209,17 @@ def quality_report(docs: DataFrame, refs: References, rules: Rules = Rules()) ->
     return docs.mapInArrow(run, f"doc_id long, {_REPORT}")
 
 
+def keep_good(docs: DataFrame, refs: References, rules: Rules = Rules()) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` passes the rules, with all their columns."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array([judge(t or b"", refs, rules)[6] for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality report on all ``documents``, with references learned from them."""
     docs = read_table(spark, folder, "documents")

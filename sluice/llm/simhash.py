@@ -129,6 +129,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
+    """The rows of ``docs`` that give their near-duplicate group its id, one row for each id. Rows
+    without ``doc_id`` can't be told apart and all stay."""
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, distance)
+    first = groups.select(F.col("component_id").alias("doc_id")).distinct()
+    kept = docs.join(stored(first, "group-ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id IS NULL"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
