@@ -66,7 +66,7 @@ class Rules:
     max_class_distance: float = 0.25
     min_chars_for_classes: int = 200
     max_word_distance: float = 0.45
-    max_both: float = 0.53
+    max_both: float = 0.55
     min_words_for_common: int = 100
 
 
@@ -113,9 +113,9 @@ def learn_references(docs: DataFrame, common_words: int = 100, min_share: float
 
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").cast("string"), F.col("text").cast("string"))
     counts = known.mapInArrow(run, "lang string, kind string, key string, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    counts = counts.where((F.col("kind") != "word") | F.col("key").rlike(r"^\p{L}+$"))
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")))
-    top = ranked.where((F.col("kind") != "word") | (F.col("rank") <= common_words))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+    words = counts.where((F.col("kind") == "word") & F.col("key").rlike(r"^\p{L}+$")).withColumn("place", place)
+    top = words.where(F.col("place") <= common_words).drop("place").union(counts.where(F.col("kind") != "word"))
     per_lang = top.groupBy("lang").agg(
         F.max(F.when(F.col("kind") == "total", F.col("n"))).alias("total"),
         F.collect_list(F.struct("kind", "key", "n")).alias("counts"),
