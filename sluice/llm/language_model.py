@@ -77,6 +77,15 @@ def _parts(hashes: np.ndarray, n_parts: int) -> Iterator[tuple[int, slice]]:
         yield int(part[i]), slice(i, j)
 
 
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes that compress well: first all lowest bytes, then all second lowest, and so on."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def corpus_size(docs: DataFrame) -> tuple[int, int, int]:
     """(tokens, distinct tokens) of the training texts, and bytes of all texts."""
 
@@ -129,19 +138,20 @@ def score_texts(docs: DataFrame, pseudo_count: float = 50.0, block_bytes: int =
         rows = []
         for kind, hashes, counts in ((0, block.words, block.word_counts), (1, block.pairs, block.pair_counts)):
             for part, at in _parts(hashes, blocks):
-                rows.append((part, number, kind, hashes[at].tobytes(), counts[at].astype("<u4").tobytes()))
+                steps = np.diff(hashes[at], prepend=np.uint64(0))
+                rows.append((part, number, kind, _to_bytes(steps), _to_bytes(counts[at])))
         columns = zip(*rows, strict=True)
         types = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["part", "asker", "kind", "hashes", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         """Total training counts of a range of hashes, in the order in which each block asked."""
-        hashes = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, "<u4") for c in table.column("counts").to_pylist()])
+        hashes = [np.cumsum(_from_bytes(h), dtype=np.uint64) for h in table.column("hashes").to_pylist()]
+        counts = np.concatenate([_from_bytes(c) for c in table.column("counts").to_pylist()])
         _, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        totals = np.bincount(at, counts)[at].astype("<i8")
+        totals = np.bincount(at, counts)[at]
         ends = np.cumsum([len(h) for h in hashes])
-        answers = [totals[end - len(h) : end].tobytes() for h, end in zip(hashes, ends, strict=True)]
+        answers = [_to_bytes(totals[end - len(h) : end]) for h, end in zip(hashes, ends, strict=True)]
         table = table.select(["asker", "part", "kind"]).rename_columns(["block", "part", "kind"])
         return table.append_column("totals", pa.array(answers, pa.binary()))
 
@@ -149,7 +159,7 @@ def score_texts(docs: DataFrame, pseudo_count: float = 50.0, block_bytes: int =
         """Read the block's texts with its part of the automaton."""
         block = Block(texts)
         answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
-        totals = np.frombuffer(b"".join(answers.column("totals").to_pylist()), "<i8")
+        totals = np.concatenate([_from_bytes(t) for t in answers.column("totals").to_pylist()]).astype(np.int64)
         count = totals[: len(block.words)][block.word_at]
         pair_count = totals[len(block.words) :][block.pair_at]
         share = (count + 1) / everything
