@@ -116,7 +116,7 @@ def corpus_size(docs: DataFrame) -> tuple[int, int, int]:
     return n_tokens or 0, distinct + (1 if n_tokens else 0), n_bytes or 0
 
 
-def score_texts(docs: DataFrame, pseudo_count: float = 50.0, block_bytes: int = 1 << 24) -> DataFrame:
+def score_texts(docs: DataFrame, pseudo_count: float = 50.0, block_bytes: int = 3 << 22) -> DataFrame:
     """Log10 probability of every text of ``docs`` (columns ``doc_id``, ``text`` and the boolean
     ``training``, which says what the model learns from).
 
