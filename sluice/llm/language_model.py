@@ -72,8 +72,8 @@ class Block:
 def _parts(hashes: np.ndarray, n_parts: int) -> Iterator[tuple[int, slice]]:
     """The sorted hashes by equal ranges of their values."""
     part = ((hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
-    at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.array([], int)
-    for i, j in zip(at, np.r_[at[1:], len(part)], strict=True):
+    at = np.flatnonzero(np.diff(part, prepend=-1))
+    for i, j in zip(at, np.append(at, len(part))[1:], strict=True):
         yield int(part[i]), slice(i, j)
 
 
