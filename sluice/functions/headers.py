@@ -23,10 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_NOT_WORD_OR_SPACE = re.compile(r"[^\w\s]")
-_SPACE_RUN = re.compile(r"\s+")
-_UNDERSCORE_RUN = re.compile(r"_+")
-_LEADING_DIGIT = re.compile(r"\d")
+_PARTS = re.compile(r"[^\s_]+")
 
 
 def blank_field_name(position: int) -> str:
@@ -35,11 +32,10 @@ def blank_field_name(position: int) -> str:
 
 def normalize_name(raw: str) -> str:
     """Apply the header-name rule to one field (not idempotent: apply it once)."""
-    text = unicodedata.normalize("NFKD", raw.upper())
-    text = _NOT_WORD_OR_SPACE.sub("", text)
-    text = _SPACE_RUN.sub("_", text)
-    text = _UNDERSCORE_RUN.sub("_", text).strip("_").strip()
-    return f"col_{text}" if _LEADING_DIGIT.match(text) else text
+    decomposed = unicodedata.normalize("NFKD", raw.upper())
+    kept = (c for c in decomposed if c.isalnum() or c.isspace() or c == "_")
+    name = "_".join(_PARTS.findall("".join(kept)))
+    return "col_" + name if name[:1].isdecimal() else name
 
 
 def split_header(header: str, separator: str) -> list[str]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import NULL_TOKENS, strip_whitespace
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL_POINT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL_POINT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,7 +22,8 @@ def parse_integer_strict(c: Column | str, name: str) -> Column:
     c = _col(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("long"))
-        .when(c.rlike(_INTEGER), c.try_cast("long"))
+        .when(c.rlike(_INTEGER) & c.try_cast("long").isNotNull(), c.try_cast("long"))
+        .when(c.rlike(_INTEGER), F.raise_error(F.concat(F.lit(f"column {name} holds an integer beyond 64 bits: "), c)))
         .otherwise(F.raise_error(F.concat(F.lit(f"column {name} holds a non-integer value: "), c)))
         .cast("long")
     )

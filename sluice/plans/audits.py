@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import parse_count_tokens
 from sluice.functions.text import NULL_TOKENS, pad_key_or_null, zero_fill
+from sluice.operators.components import connected_components
 from sluice.plans.complaint_facts import (
     COUNT_SOURCES,
     REGISTRY_KEYS_SQL,
@@ -20,7 +21,7 @@ from sluice.plans.complaint_facts import (
     strip_sql,
     zero_fill_sql,
 )
-from sluice.session import fresh_dir
+from sluice.session import stored
 
 RECORD_ID = ("file_path", "line_no")
 
@@ -116,49 +117,20 @@ def null_token_census(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -
     return hits.groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def conglomerate_components(lines: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected families of institution keys linked by sharing a published (folded) name.
-
-    Label propagation over the key-name bipartite graph: every key starts with itself as its
-    label; each round a name takes the smallest label of its keys and each key the smallest
-    label of its names, until no label changes. Rounds run as joins and aggregations; the
-    labels are checkpointed every few rounds to keep the plan short.
-    """
+def conglomerate_components(lines: DataFrame) -> DataFrame:
+    """Connected families of institution keys linked by sharing a published (folded) name: every
+    key with the smallest key of its family and the family's size."""
     from sluice.plans.complaint_analytics import fold_name
 
-    spark = lines.sparkSession
     recs = complaint_records(lines, []).where(F.col("key").isNotNull())
-    keys = recs.select("key").distinct()
-    edges = (
-        recs.where(F.col("instituicao_financeira").isNotNull())
-        .select("key", fold_name(F.col("instituicao_financeira")).alias("name"))
-        .distinct()
-    )
-    edges = _persisted(spark, edges, "edges")
-    labels = _persisted(spark, keys.select("key", F.col("key").alias("label")), "labels")
-    for round_no in range(max_rounds):
-        name_label = edges.join(labels, "key").groupBy("name").agg(F.min("label").alias("name_label"))
-        proposed = edges.join(name_label, "name").groupBy("key").agg(F.min("name_label").alias("proposed"))
-        updated = labels.join(proposed, "key", "left").select(
-            "key", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
-        )
-        updated = _persisted(spark, updated, "labels")
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "key").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"institution families did not settle within {max_rounds} rounds")
-    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
-    return labels.join(size, "label").select("key", F.col("label").alias("family"), "family_size")
-
-
-def _persisted(spark, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared checkpoint folder and read it back, cutting
-    its lineage (an iterative job's plan would otherwise grow every round)."""
-    path = fresh_dir(spark, f"families-{purpose}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    named = recs.select("key", fold_name(F.col("instituicao_financeira")).alias("name")).distinct()
+    named = stored(named, "key-names")
+    # Linking each key to the smallest with the same name connects all that share it.
+    smallest = named.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("key").alias("a"))
+    families = connected_components(named.join(smallest, "name").select("a", F.col("key").alias("b")))
+    keys = named.select("key").distinct().join(families, F.col("key") == F.col("node"), "left")
+    keys = stored(keys.select("key", F.coalesce("component", "key").alias("family")), "families")
+    return keys.join(keys.groupBy("family").agg(F.count(F.lit(1)).alias("family_size")), "family").select("key", "family", "family_size")
 
 
 # --- reference SQL (DuckDB, over the record tables registered as views) ---------------------

@@ -255,7 +255,7 @@ def indice_mismatch(lines: DataFrame) -> DataFrame:
 
 def invalid_key_report(lines: DataFrame) -> DataFrame:
     """Join keys that are not exactly eight ASCII digits after the key rule."""
-    recs = complaint_records(lines, []).where(F.col("key").isNotNull() & ~F.col("key").rlike(r"^[0-9]{8}$"))
+    recs = complaint_records(lines, []).where(F.col("key").isNotNull() & ~F.col("key").rlike(r"^[0-9]{8}\z"))
     return recs.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"), F.min("cnpj_if").alias("min_raw"))
 
 

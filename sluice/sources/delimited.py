@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.functions.headers import check_names, header_names
-from sluice.sources.files import LandedFile
+from sluice.sources.files import LandedFile, file_size, source_path
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def read_header_lines(spark: SparkSession, paths: list[str], dialect: DelimitedD
         .option("multiLine", False)
         .csv(paths)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            source_path().alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("line"),
             F.monotonically_increasing_id().alias("seq"),
@@ -120,22 +120,23 @@ def _group_scan(
         "ignoreTrailingWhiteSpace": False,
     }
     raw = spark.read.schema(schema).options(**options).csv(paths)
+    raw = raw.select("*", source_path().alias("_path"), F.col("_metadata.file_block_start").alias("_start"))
     if root is None:
-        source = "_metadata.file_path"
+        source = "_path"
     else:
         prefix = root.rstrip("/") + "/"
         source = (
-            f"CASE WHEN startswith(_metadata.file_path, {_sql_text(prefix)}) "
-            f"THEN substring(_metadata.file_path, {len(prefix) + 1}) ELSE _metadata.file_path END"
+            f"CASE WHEN startswith(_path, {_sql_text(prefix)}) "
+            f"THEN substring(_path, {len(prefix) + 1}) ELSE _path END"
         )
     # A record with more fields than its header is rejected; shorter records are NULL-padded.
     first = (
         f"CASE WHEN {_EXTRA} IS NULL THEN _f0 ELSE raise_error(concat("
-        f"'record with more fields than its header in ', _metadata.file_path)) END"
+        f"'record with more fields than its header in ', _path)) END"
     )
     exprs = [f"{source} AS {SOURCE_FILE}"]
     if with_line_no:
-        exprs += ["_metadata.file_path AS _qualified", "_metadata.file_block_start AS _block", "monotonically_increasing_id() AS _seq"]
+        exprs += ["_path AS _qualified", "_start AS _block", "monotonically_increasing_id() AS _seq"]
     exprs += [f"{first if i == 0 else f'_f{i}'} AS {_quote_name(name)}" for i, name in enumerate(names)]
     df = raw.selectExpr(*exprs)
     if with_line_no:
@@ -170,6 +171,8 @@ def scan_delimited(
     for path in paths:
         header = headers.get(path)
         if header is None:
+            if file_size(spark, path):
+                raise ValueError(f"no header found for {path}")
             continue
         names = header_names(header, dialect.separator)
         check_names(names, path)

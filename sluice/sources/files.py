@@ -6,18 +6,25 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LandedFile:
-    path: str  # fully qualified URI, as Spark reports it in _metadata.file_path
+    path: str  # fully qualified, with special characters as they are
     size: int
     modified_ms: int
 
 
+def source_path() -> Column:
+    """The file a row was read from, written as listings write it. Spark's metadata column has it as
+    a URI, in which a space or ``%`` is escaped."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,6 +52,11 @@ def list_landed_files(spark: SparkSession, pattern: str) -> list[LandedFile]:
     return sorted(found, key=lambda f: f.path)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    fs, hpath = hadoop_fs(spark, path)
+    return int(fs.getFileStatus(hpath).getLen())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
