@@ -207,16 +207,21 @@ def heavy_hitter_institutions(lines: DataFrame, min_share: float = 0.01) -> Data
 def complaint_spike_flags(lines: DataFrame, min_other: int = 4, n_sd: float = 3.0) -> DataFrame:
     """Quarters whose total exceeds the mean of the key's other quarters by ``n_sd``
     population standard deviations (with at least ``min_other`` other quarters)."""
-    totals = quarter_totals(lines).withColumn("t", F.col("total").cast("double"))
+    # Sums of whole numbers stay exact in decimals; in doubles, large squares would cancel.
+    exact = F.col("total").cast("decimal(18,0)")
     per_key = Window.partitionBy("key")
-    n = F.count(F.lit(1)).over(per_key)
-    s = F.sum("t").over(per_key)
-    q = F.sum(F.col("t") * F.col("t")).over(per_key)
-    stats = totals.select("key", "year", "quarter", "total", "t", n.alias("n"), s.alias("s"), q.alias("q"))
-    n_other = F.col("n") - 1
-    mean = (F.col("s") - F.col("t")) / n_other
-    var = F.greatest((F.col("q") - F.col("t") * F.col("t")) / n_other - mean * mean, F.lit(0.0))
-    flagged = stats.where(n_other >= min_other).select("key", "year", "quarter", "total", mean.alias("mean"), F.sqrt(var).alias("sd"))
+    stats = quarter_totals(lines).select(
+        "key", "year", "quarter", "total",
+        (F.count(F.lit(1)).over(per_key) - 1).alias("n"),
+        (F.sum(exact).over(per_key) - exact).alias("s"),
+        (F.sum(exact * exact).over(per_key) - exact * exact).alias("q"),
+    )
+    spread = F.col("n").cast("decimal(10,0)") * F.col("q") - F.col("s") * F.col("s")
+    flagged = stats.where(F.col("n") >= min_other).select(
+        "key", "year", "quarter", "total",
+        (F.col("s").cast("double") / F.col("n")).alias("mean"),
+        (F.sqrt(spread.cast("double")) / F.col("n")).alias("sd"),
+    )
     return flagged.where(F.col("total") > F.col("mean") + F.lit(n_sd) * F.col("sd"))
 
 
@@ -243,14 +248,13 @@ def indice_mismatch(lines: DataFrame) -> DataFrame:
     complaints per million customers, rounded half up to two decimals."""
     recs = complaint_records(lines, ["upheld", "customers"])
     text = strip_whitespace(F.col("indice"))
-    parsed = F.when(text.rlike(r"^[+-]?[0-9]+(,[0-9]+)?$"), F.regexp_replace(text, ",", ".").cast("decimal(38,10)"))
-    ratio = F.col("upheld").cast("decimal(38,0)") * F.lit(1000000) / F.col("customers").cast("decimal(38,0)")
-    expected = F.when(F.col("upheld").isNotNull() & (F.col("customers") > 0), F.round(ratio, 2))
-    out = recs.select(
-        "file_path", "line_no", parsed.cast("decimal(20,2)").alias("indice_value"), expected.cast("decimal(20,2)").alias("expected")
-    )
-    differs = F.abs(F.col("indice_value") - F.col("expected")) > F.lit(0.01).cast("decimal(20,2)")
-    return out.where(F.col("indice_value").isNotNull() & F.col("expected").isNotNull() & differs)
+    parsed = F.when(text.rlike(r"^[+-]?[0-9]+(,[0-9]+)?\z"), F.replace(text, F.lit(","), F.lit(".")).try_cast("decimal(38,18)"))
+    # Hundredths, rounded half up once, in whole numbers: floor(a / b + 1/2) is (2a + b) div 2b.
+    hundredths = F.expr("(abs(cast(upheld AS decimal(19,0))) * 200000000 + customers) div (2 * cast(customers AS decimal(19,0)))")
+    expected = F.when(F.col("customers") > 0, (hundredths * F.signum("upheld").cast("int")).cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)"))
+    out = recs.select("file_path", "line_no", parsed.alias("indice_value"), expected.cast("decimal(20,2)").alias("expected"))
+    differs = F.abs(F.col("indice_value") - F.col("expected")) > F.lit(0.01).cast("decimal(2,2)")
+    return out.where(differs).withColumn("indice_value", F.col("indice_value").cast("decimal(20,2)"))
 
 
 def invalid_key_report(lines: DataFrame) -> DataFrame:
@@ -394,10 +398,12 @@ WHERE upheld IS NOT NULL AND regulated_other IS NOT NULL AND unregulated IS NOT
 _INDICE = _strip("indice")
 INDICE_MISMATCH_SQL = f"""
 WITH r AS (SELECT file_path, line_no,
-    CASE WHEN regexp_full_match({_INDICE}, '[+-]?[0-9]+(,[0-9]+)?') THEN CAST(replace({_INDICE}, ',', '.') AS DECIMAL(20,2)) END AS indice_value,
-    CASE WHEN upheld IS NOT NULL AND customers > 0 THEN CAST(round(CAST(upheld AS DECIMAL(38,10)) * 1000000 / customers, 2) AS DECIMAL(20,2)) END AS expected
+    CASE WHEN regexp_full_match({_INDICE}, '[+-]?[0-9]+(,[0-9]+)?') THEN CAST(replace({_INDICE}, ',', '.') AS DECIMAL(38,18)) END AS indice,
+    CASE WHEN customers > 0 THEN CAST(sign(upheld) * ((abs(CAST(upheld AS HUGEINT)) * 200000000 + customers) // (2 * CAST(customers AS HUGEINT))) AS DECIMAL(20,0))
+      * CAST(0.01 AS DECIMAL(2,2)) END AS expected
   FROM {_RECS})
-SELECT * FROM r WHERE indice_value IS NOT NULL AND expected IS NOT NULL AND abs(indice_value - expected) > 0.01"""
+SELECT file_path, line_no, CAST(indice AS DECIMAL(20,2)) AS indice_value, CAST(expected AS DECIMAL(20,2)) AS expected
+FROM r WHERE abs(indice - expected) > 0.01"""
 
 INVALID_KEY_REPORT_SQL = f"""
 SELECT key, count(*) AS n_records, min(cnpj_if) AS min_raw FROM {_RECS}

@@ -32,7 +32,7 @@ COUNT_SOURCES = {
 
 def year_of(text: Column) -> Column:
     s = strip_whitespace(text)
-    return F.when(s.rlike(r"^[0-9]{1,9}$"), s.cast("int"))
+    return F.when(s.rlike(r"^[0-9]{1,9}\z"), s.cast("int"))
 
 
 def quarter_of(text: Column) -> Column:
