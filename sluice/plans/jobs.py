@@ -60,9 +60,12 @@ def scan_dataset(
     """Header-bound text scan of a dataset's landed files (all columns strings, '' as NULL).
 
     ``SOURCE_FILE`` holds each record's file path relative to ``root``. Zero-byte files are
-    skipped with a warning. Returns None when no file matches.
+    skipped with a warning. Returns None when no file matches; a choice of ``files`` that holds no
+    text gives no records.
     """
     qroot = qualify(spark, root)
+    if files is not None and not any(f.size for f in files):
+        return spark.range(0).select(F.lit(None).cast("string").alias(SOURCE_FILE))
     files = landed_files(spark, root, dataset) if files is None else files
     if not files:
         log.warning("no %s file found under %s", dataset, root)
@@ -198,6 +201,11 @@ def run_trusted_employers(spark: SparkSession, root: str) -> int:
     return rows
 
 
+# Counts taken while the files are read. The sketch is exact up to 750,000 files; beyond, it names the
+# largest files. It only feeds the log.
+_ROWS_PER_FILE = f"approx_top_k({SOURCE_FILE}, 1000000, 1000000)"
+
+
 @dataclass
 class ComplaintRun:
     written: bool
@@ -212,9 +220,11 @@ def run_trusted_complaints(spark: SparkSession, root: str) -> ComplaintRun:
         log.warning("no complaint file matched; trust-data/%s left as it was", S.COMPLAINTS)
         return ComplaintRun(written=False)
     concatenated = Observation("complaints_concatenated")
-    raw = raw.observe(concatenated, F.count(F.lit(1)).alias("rows"))
+    raw = raw.observe(concatenated, F.count(F.lit(1)).alias("rows"), F.expr(_ROWS_PER_FILE).alias("per_file"))
     rows = replace_parquet(clean_complaints(raw), trusted_path(root, S.COMPLAINTS))
     n_raw = int(concatenated.get["rows"])
+    for found in concatenated.get["per_file"]:
+        log.info("complaints: %s rows in %s", found["count"], found["item"])
     log.info("complaints: %s records concatenated, %s trusted rows", n_raw, rows)
     return ComplaintRun(written=True, rows=rows, concatenated=n_raw)
 
@@ -287,3 +297,19 @@ def refresh(spark: SparkSession, root: str, warehouse: Warehouse | None = None)
     for stage, rows in run.stage_rows.items():
         log.info("stage %s: %s rows", stage, rows)
     return run
+
+
+STEPS = {
+    "bancos": lambda spark, root, warehouse: run_trusted_banks(spark, root),
+    "empregados": lambda spark, root, warehouse: run_trusted_employers(spark, root),
+    "reclamacoes": lambda spark, root, warehouse: run_trusted_complaints(spark, root),
+    "join_and_load": run_delivery,
+    "refresh": refresh,
+}
+
+
+def run_step(spark: SparkSession, root: str, step: str = "refresh", warehouse: Warehouse | None = None):
+    """Run one named step, or the full refresh, and return what it counted."""
+    if step not in STEPS:
+        raise ValueError(f"unknown step {step}; known are {', '.join(STEPS)}")
+    return STEPS[step](spark, root, warehouse)

@@ -153,6 +153,8 @@ def report_in_memory(spark: SparkSession, root: str, files: dict[str, list[Lande
     banks = jobs.trusted_banks_from(spark, root, files.get(S.BANKS))
     employers = jobs.trusted_employers_from(spark, root, files.get(S.EMPLOYERS))
     complaints = jobs.trusted_complaints_from(spark, root, files.get(S.COMPLAINTS))
+    if complaints is None:
+        raise jobs.NoFilesFound(f"no complaint file under {root}")
     return jobs.delivery_report(banks, employers, complaints)
 
 
@@ -267,7 +269,7 @@ def bank_quarter_profile(spark: SparkSession, root: str) -> DataFrame:
         F.avg("GERAL").alias("rating"), F.count("EMPLOYER_NAME").alias("n_reviews")
     )
     cnpjs = banks.where(F.col("CNPJ").isNotNull()).select(F.col("CNPJ").alias("cnpj")).distinct()
-    year = F.when(F.col("ANO").rlike(r"^[0-9]{1,9}$"), F.col("ANO").cast("int"))
+    year = F.when(F.col("ANO").rlike(r"^[0-9]{1,9}\z"), F.col("ANO").cast("int"))
     recs = complaints.select(
         F.col("CNPJ_IF").alias("cnpj"),
         year.alias("year"),

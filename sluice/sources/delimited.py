@@ -4,7 +4,7 @@ Spark's CSV reader binds the columns of a multi-file scan by *position*, using o
 all files, so a file whose columns come in another order or spelling is silently misread. Here
 every file is bound by its own header instead:
 
-1. one cheap pass reads the first line of every file (a single-column scan, first split only);
+1. the first line of every file is read, and no more of it;
 2. files are grouped by their normalized layout, and each group is read with a positional
    all-string schema, dropping each file's header record;
 3. each group's positions are renamed to the normalized names, and the groups are stacked by
@@ -19,15 +19,15 @@ from __future__ import annotations
 
 import logging
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.functions.headers import check_names, header_names
-from sluice.sources.files import LandedFile, file_size, source_path
+from sluice.sources.files import LandedFile, file_size, first_line, source_path
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def known_headers(spark: SparkSession, files: list[LandedFile], dialect: Delimit
     with _HEADERS_LOCK:
         missing = [p for p, k in keys.items() if k not in _HEADERS]
     if missing:
-        fresh = {r["file_path"]: r["header"] for r in read_header_lines(spark, missing, dialect).collect()}
+        fresh = read_header_lines(spark, missing, dialect)
         with _HEADERS_LOCK:
             for path, header in fresh.items():
                 if path in keys:
@@ -67,28 +67,12 @@ def known_headers(spark: SparkSession, files: list[LandedFile], dialect: Delimit
         return {p: _HEADERS[k] for p, k in keys.items() if k in _HEADERS}
 
 
-def read_header_lines(spark: SparkSession, paths: list[str], dialect: DelimitedDialect) -> DataFrame:
-    """One row per non-empty file: ``file_path`` (qualified URI) and ``header`` (its first line,
-    decoded with the dialect's encoding, without the line end)."""
-    lines = (
-        spark.read.schema(StructType([StructField("line", StringType())]))
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("encoding", dialect.encoding)
-        .option("multiLine", False)
-        .csv(paths)
-        .select(
-            source_path().alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("line"),
-            F.monotonically_increasing_id().alias("seq"),
-        )
-    )
-    return (
-        lines.where(F.col("block_start") == 0)
-        .groupBy("file_path")
-        .agg(F.min_by(F.coalesce("line", F.lit("")), "seq").alias("header"))
-    )
+def read_header_lines(spark: SparkSession, paths: list[str], dialect: DelimitedDialect) -> dict[str, str]:
+    """The first line with text of every file that has one, by path. Only the start of each file is
+    read, so the cost grows with the number of files and not with their size."""
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        lines = pool.map(lambda path: first_line(spark, path, dialect.encoding), paths)
+        return {path: line for path, line in zip(paths, lines) if line is not None}
 
 
 def _quote_name(name: str) -> str:
@@ -166,7 +150,7 @@ def scan_delimited(
     if not paths:
         return None
     if headers is None:
-        headers = {r["file_path"]: r["header"] for r in read_header_lines(spark, paths, dialect).collect()}
+        headers = read_header_lines(spark, paths, dialect)
     layouts: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
         header = headers.get(path)

@@ -52,11 +52,31 @@ def list_landed_files(spark: SparkSession, pattern: str) -> list[LandedFile]:
     return sorted(found, key=lambda f: f.path)
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders matching a glob, sorted."""
+    fs, hpath = hadoop_fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(hpath) or [])
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     fs, hpath = hadoop_fs(spark, path)
     return int(fs.getFileStatus(hpath).getLen())
 
 
+def first_line(spark: SparkSession, path: str, encoding: str) -> str | None:
+    """The first line of a text file that is not blank, without its line end or byte order mark."""
+    fs, hpath = hadoop_fs(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(hpath), encoding))
+    try:
+        line = reader.readLine()
+        while line is not None and not line.strip():
+            line = reader.readLine()
+    finally:
+        reader.close()
+    return None if line is None else line.removeprefix("\ufeff")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

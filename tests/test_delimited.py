@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from sluice.sources.delimited import DelimitedDialect, scan_delimited
+from sluice.sources.delimited import DelimitedDialect, read_header_lines, scan_delimited
 from sluice.sources.files import list_landed_files, qualify
 
 SEMI = DelimitedDialect(separator=";", encoding="ISO-8859-1")
@@ -68,3 +68,11 @@ def test_utf8_pipe_files(spark, scratch):
     _write(scratch, "e.csv", "Nome|Remuneração e benefícios\nÂ|4.1\n", encoding="UTF-8")
     rows = _scan(spark, scratch, dialect).collect()
     assert [(r.NOME, r.REMUNERACAO_E_BENEFICIOS) for r in rows] == [("Â", "4.1")]
+
+
+def test_only_the_start_of_a_file_is_read_for_its_header(spark, scratch):
+    path = f"{scratch}/big.csv"
+    with open(path, "wb") as fh:
+        fh.write("\ufeffAno;Nome\r\n".encode())
+        fh.truncate(1 << 40)  # a terabyte of nothing, which takes no space
+    assert read_header_lines(spark, [path], DelimitedDialect(";")) == {path: "Ano;Nome"}

@@ -136,3 +136,13 @@ def test_trusted_complaints_from_files(spark, scratch):
     )
     assert "UNNAMED_3" in df.columns
     assert df.where(F.col("UNNAMED_3").isNotNull()).count() == 0
+
+
+def test_named_step_logs_the_rows_of_each_file(spark, scratch, caplog):
+    _landing(scratch)
+    with caplog.at_level("INFO", logger="sluice.plans.jobs"):
+        run = jobs.run_step(spark, scratch, "reclamacoes")
+    per_file = [r.args for r in caplog.records if " rows in " in r.msg]
+    assert per_file and sum(n for n, _ in per_file) == run.concatenated
+    with pytest.raises(ValueError, match="unknown step"):
+        jobs.run_step(spark, scratch, "other")

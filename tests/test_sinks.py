@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sluice.sinks import parquet
 from sluice.sinks.bulk_csv import read_bulk_csv, write_bulk_csv
 from sluice.sinks.jdbc import Warehouse, read_jdbc_table, replace_jdbc_table
 from sluice.sinks.parquet import replace_parquet
@@ -41,3 +42,25 @@ def test_jdbc_replace_is_all_or_nothing(spark):
     with pytest.raises(Exception):
         replace_jdbc_table(failing, wh, "REPORT")
     assert sorted(r[0] for r in read_jdbc_table(spark, wh, "REPORT").collect()) == ["b", "c"]
+
+
+def test_replace_parquet_moves_the_old_table_back(spark, scratch, monkeypatch):
+    target = f"{scratch}/table"
+    replace_parquet(spark.createDataFrame([(1,)], "x long"), target)
+    rename = parquet.rename
+
+    def failing(session, src, dst):
+        if "__staging-" in src:
+            raise OSError("no second rename")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(parquet, "rename", failing)
+    with pytest.raises(OSError):
+        replace_parquet(spark.createDataFrame([(2,)], "x long"), target)
+    assert [r.x for r in spark.read.parquet(target).collect()] == [1]
+    monkeypatch.undo()
+    rename(spark, target, f"{target}.__replaced-20200101T000000-0")  # as if stopped between the renames
+    bad = spark.createDataFrame([(3,)], "x long").select(F.raise_error(F.lit("boom")).cast("long").alias("x"))
+    with pytest.raises(PySparkException):
+        replace_parquet(bad, target)
+    assert [r.x for r in spark.read.parquet(target).collect()] == [1]
