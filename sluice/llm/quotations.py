@@ -85,16 +85,18 @@ def conversations(messages: DataFrame) -> DataFrame:
     parsed = stored(_parse(messages), "messages")
     parents = stored(link_replies(parsed), "replies")
     # Each message knows an ancestor; asking it for its own ancestor doubles the distance every time.
-    paths = stored(parents.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth")), "ancestors")
-    while True:
-        onward = paths.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
-        further = paths.join(onward, "ancestor", "left").select(
+    # Only those go on asking whose ancestor may not be the first message yet.
+    paths = parents.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    paths = stored(paths, "ancestors")
+    while not paths.where("open").isEmpty():
+        onward = paths.select(
+            F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"), F.col("open").alias("on")
+        )
+        further = paths.where("open").join(onward, "ancestor", "left").select(
             "message_id", F.coalesce("next", "ancestor").alias("ancestor"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("on", F.lit(False)).alias("open"),
         )
-        paths = stored(further, "ancestors")
-        if paths.where("moved").isEmpty():
-            break
-    linked = parsed.select("message_id", "text").join(parents, "message_id", "left").join(paths.drop("moved"), "message_id", "left")
+        paths = stored(paths.where("NOT open").unionByName(further), "ancestors")
+    linked = parsed.select("message_id", "text").join(parents, "message_id", "left").join(paths.drop("open"), "message_id", "left")
     result = linked.select(F.coalesce("ancestor", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id", "parent_id", "text")
     return result.orderBy("conversation_id", "depth", "message_id")
