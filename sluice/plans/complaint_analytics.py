@@ -105,11 +105,13 @@ def segment_quarter_summary(lines: DataFrame, bank_lines: DataFrame) -> DataFram
         .groupBy("cnpj_key")
         .agg(F.min(F.nullif(F.col("segmento"), F.lit(""))).alias("segment"))
     )
-    recs = keyed_quarters(lines, ["total"])
-    joined = recs.join(segments, recs["key"] == segments["cnpj_key"], "left")
+    per_key = keyed_quarters(lines, ["total"]).groupBy("key", "year", "quarter").agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum("total").alias("total")
+    )
+    joined = per_key.join(segments, per_key["key"] == segments["cnpj_key"], "left")
     return joined.groupBy("segment", "year", "quarter").agg(
-        F.count_distinct("key").alias("n_institutions"),
-        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.lit(1)).alias("n_institutions"),
+        F.sum("n_records").alias("n_records"),
         F.sum("total").alias("total"),
     )
 
@@ -266,13 +268,12 @@ def invalid_key_report(lines: DataFrame) -> DataFrame:
 def orphan_complaints(lines: DataFrame, bank_lines: DataFrame) -> DataFrame:
     """Complaint keys that the bank registry does not know."""
     known = registry_keys(bank_lines).where(F.col("cnpj_key").isNotNull()).select("cnpj_key").distinct()
-    recs = complaint_records(lines, ["total"]).where(F.col("key").isNotNull())
-    orphans = recs.join(known, recs["key"] == known["cnpj_key"], "left_anti")
-    return orphans.groupBy("key").agg(
+    per_key = complaint_records(lines, ["total"]).where(F.col("key").isNotNull()).groupBy("key").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sum("total").alias("total_complaints"),
         F.count_distinct("instituicao_financeira").alias("n_names"),
     )
+    return per_key.join(known, per_key["key"] == known["cnpj_key"], "left_anti")
 
 
 def banks_without_complaints(lines: DataFrame, bank_lines: DataFrame) -> DataFrame:
