@@ -187,16 +187,19 @@ def report_path(root: str) -> str:
     return f"{root.rstrip('/')}/{S.REPORT_PATH}"
 
 
-def run_trusted_banks(spark: SparkSession, root: str) -> int:
+# Every job reads the landed files under ``root`` and writes its zone there too, or under ``out``: a
+# table that somebody still reads needs a folder of its own, since the next run replaces it.
+
+def run_trusted_banks(spark: SparkSession, root: str, out: str | None = None) -> int:
     """Write trust-data/bancos from the landed bank files; returns and logs the row count."""
-    rows = replace_parquet(trusted_banks_from(spark, root), trusted_path(root, S.BANKS))
+    rows = replace_parquet(trusted_banks_from(spark, root), trusted_path(out or root, S.BANKS))
     log.info("trusted banks: %s rows", rows)
     return rows
 
 
-def run_trusted_employers(spark: SparkSession, root: str) -> int:
+def run_trusted_employers(spark: SparkSession, root: str, out: str | None = None) -> int:
     """Write trust-data/empregados from both kinds of employer file; returns the row count."""
-    rows = replace_parquet(trusted_employers_from(spark, root), trusted_path(root, S.EMPLOYERS))
+    rows = replace_parquet(trusted_employers_from(spark, root), trusted_path(out or root, S.EMPLOYERS))
     log.info("trusted employers: %s rows", rows)
     return rows
 
@@ -213,7 +216,7 @@ class ComplaintRun:
     concatenated: int | None = None
 
 
-def run_trusted_complaints(spark: SparkSession, root: str) -> ComplaintRun:
+def run_trusted_complaints(spark: SparkSession, root: str, out: str | None = None) -> ComplaintRun:
     """Write trust-data/reclamacoes; with no matching file, warn and write nothing."""
     raw = scan_dataset(spark, root, S.COMPLAINTS)
     if raw is None:
@@ -221,7 +224,7 @@ def run_trusted_complaints(spark: SparkSession, root: str) -> ComplaintRun:
         return ComplaintRun(written=False)
     concatenated = Observation("complaints_concatenated")
     raw = raw.observe(concatenated, F.count(F.lit(1)).alias("rows"), F.expr(_ROWS_PER_FILE).alias("per_file"))
-    rows = replace_parquet(clean_complaints(raw), trusted_path(root, S.COMPLAINTS))
+    rows = replace_parquet(clean_complaints(raw), trusted_path(out or root, S.COMPLAINTS))
     n_raw = int(concatenated.get["rows"])
     for found in concatenated.get["per_file"]:
         log.info("complaints: %s rows in %s", found["count"], found["item"])
@@ -238,7 +241,7 @@ class DeliveryRun:
 
 
 def run_delivery(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DeliveryRun:
-    """Build the report from the trusted tables, replace delivery-data/joined_data and, when a
+    """Build the report from the trusted tables under ``root``, replace delivery-data/joined_data and, when a
     warehouse is given, replace its report table from the written Parquet in one transaction."""
     banks = spark.read.parquet(trusted_path(root, S.BANKS))
     employers = spark.read.parquet(trusted_path(root, S.EMPLOYERS))
@@ -268,22 +271,23 @@ class RefreshRun:
     reused_complaints: bool = False
 
 
-def refresh(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> RefreshRun:
+def refresh(spark: SparkSession, root: str, warehouse: Warehouse | None = None, out: str | None = None) -> RefreshRun:
     """Full refresh: the three trusted jobs run together; the delivery job runs only once all
     three have succeeded. Every write replaces its target, so a stopped run that is started
     again ends in the same state as one clean run."""
+    out = out or root
     with ThreadPoolExecutor(max_workers=3) as pool:
-        banks = pool.submit(run_trusted_banks, spark, root)
-        employers = pool.submit(run_trusted_employers, spark, root)
-        complaints = pool.submit(run_trusted_complaints, spark, root)
+        banks = pool.submit(run_trusted_banks, spark, root, out)
+        employers = pool.submit(run_trusted_employers, spark, root, out)
+        complaints = pool.submit(run_trusted_complaints, spark, root, out)
         n_banks, n_employers, complaint_run = banks.result(), employers.result(), complaints.result()
     run = RefreshRun()
     if not complaint_run.written:
-        if not path_exists(spark, trusted_path(root, S.COMPLAINTS)):
+        if not path_exists(spark, trusted_path(out, S.COMPLAINTS)):
             raise NoFilesFound("no complaint file landed and no earlier trusted complaint table exists")
         log.warning("reusing the earlier trusted complaint table")
         run.reused_complaints = True
-    delivery = run_delivery(spark, root, warehouse)
+    delivery = run_delivery(spark, out, warehouse)
     run.stage_rows = {
         "banks_trusted": n_banks,
         "employers_trusted": n_employers,

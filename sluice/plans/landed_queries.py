@@ -2,7 +2,8 @@
 trust-data/ and delivery-data/). Each takes ``(spark, root, ...)``.
 
 Scans return text exactly as the files hold it; the trusted and delivery functions run the
-jobs of :mod:`sluice.plans.jobs` (writing their zones) and return what they wrote, read back.
+jobs of :mod:`sluice.plans.jobs` and return what they wrote, read back. They write their zones under
+``out``, by default ``root``, where the next run replaces the tables that this one returned.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from sluice.functions.text import null_tokens_to_null
 from sluice.plans import jobs
 from sluice.plans import schema as S
 from sluice.plans.complaint_facts import quarter_of
-from sluice.session import fresh_dir
+from sluice.session import fresh_dir, stored
 from sluice.sinks.bulk_csv import read_bulk_csv, write_bulk_csv
 from sluice.sinks.jdbc import Warehouse, read_jdbc_table, replace_jdbc_table
 from sluice.sinks.parquet import replace_parquet
@@ -98,22 +99,22 @@ def file_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return listing.join(counts, "file_path", "left").select("file_path", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_bytes")
 
 
-def trusted_banks(spark: SparkSession, root: str) -> DataFrame:
+def trusted_banks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the bank job (writes trust-data/bancos) and return the written table."""
-    jobs.run_trusted_banks(spark, root)
-    return spark.read.parquet(jobs.trusted_path(root, S.BANKS))
+    jobs.run_trusted_banks(spark, root, out)
+    return spark.read.parquet(jobs.trusted_path(out or root, S.BANKS))
 
 
-def trusted_employers(spark: SparkSession, root: str) -> DataFrame:
+def trusted_employers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the employer job (writes trust-data/empregados) and return the written table."""
-    jobs.run_trusted_employers(spark, root)
-    return spark.read.parquet(jobs.trusted_path(root, S.EMPLOYERS))
+    jobs.run_trusted_employers(spark, root, out)
+    return spark.read.parquet(jobs.trusted_path(out or root, S.EMPLOYERS))
 
 
-def trusted_complaints(spark: SparkSession, root: str) -> DataFrame:
+def trusted_complaints(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the complaint job (writes trust-data/reclamacoes) and return the written table."""
-    jobs.run_trusted_complaints(spark, root)
-    return spark.read.parquet(jobs.trusted_path(root, S.COMPLAINTS))
+    jobs.run_trusted_complaints(spark, root, out)
+    return spark.read.parquet(jobs.trusted_path(out or root, S.COMPLAINTS))
 
 
 def match_on_key_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -121,23 +122,19 @@ def match_on_key_sets(spark: SparkSession, root: str) -> DataFrame:
     return jobs.matched_rows(jobs.trusted_banks_from(spark, root), jobs.trusted_employers_from(spark, root))
 
 
-def _write_trusted(spark: SparkSession, root: str) -> None:
-    for step in (jobs.run_trusted_banks, jobs.run_trusted_employers, jobs.run_trusted_complaints):
-        step(spark, root)
-
-
-def delivery_report(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+def delivery_report(spark: SparkSession, root: str, warehouse: Warehouse | None = None, out: str | None = None) -> DataFrame:
     """Write the trusted tables, then run the delivery job (report Parquet and, when given,
     the warehouse table) and return the written report."""
-    _write_trusted(spark, root)
-    jobs.run_delivery(spark, root, warehouse)
-    return spark.read.parquet(jobs.report_path(root))
+    for step in (jobs.run_trusted_banks, jobs.run_trusted_employers, jobs.run_trusted_complaints):
+        step(spark, root, out)
+    jobs.run_delivery(spark, out or root, warehouse)
+    return spark.read.parquet(jobs.report_path(out or root))
 
 
-def raw_to_delivery(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+def raw_to_delivery(spark: SparkSession, root: str, warehouse: Warehouse | None = None, out: str | None = None) -> DataFrame:
     """Full refresh from raw files to delivery; returns the written report."""
-    jobs.refresh(spark, root, warehouse)
-    return spark.read.parquet(jobs.report_path(root))
+    jobs.refresh(spark, root, warehouse, out)
+    return spark.read.parquet(jobs.report_path(out or root))
 
 
 def stage_row_counts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -147,22 +144,23 @@ def stage_row_counts(spark: SparkSession, root: str, warehouse: Warehouse | None
     return spark.createDataFrame(rows, "stage string, n_rows bigint")
 
 
-def report_in_memory(spark: SparkSession, root: str, files: dict[str, list[LandedFile]] | None = None) -> DataFrame:
-    """The delivery report computed straight from landed files, without writing any zone."""
+def report_of_files(spark: SparkSession, root: str, files: dict[str, list[LandedFile]] | None = None) -> DataFrame:
+    """The delivery report of landed files, without writing any zone. The cleaned tables are stored
+    on the way, since both ways of matching read them and raw text is slow to read twice."""
     files = files or {}
-    banks = jobs.trusted_banks_from(spark, root, files.get(S.BANKS))
-    employers = jobs.trusted_employers_from(spark, root, files.get(S.EMPLOYERS))
+    banks = stored(jobs.trusted_banks_from(spark, root, files.get(S.BANKS)), "banks")
+    employers = stored(jobs.trusted_employers_from(spark, root, files.get(S.EMPLOYERS)), "employers")
     complaints = jobs.trusted_complaints_from(spark, root, files.get(S.COMPLAINTS))
     if complaints is None:
         raise jobs.NoFilesFound(f"no complaint file under {root}")
-    return jobs.delivery_report(banks, employers, complaints)
+    return jobs.delivery_report(banks, employers, stored(complaints, "complaints"))
 
 
 def widen_for_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """The report with every column cast to its warehouse type."""
     from sluice.operators.casting import widen_for_warehouse as widen
 
-    return widen(report_in_memory(spark, root))
+    return widen(report_of_files(spark, root))
 
 
 def sink_parquet(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -177,14 +175,14 @@ def sink_parquet(spark: SparkSession, root: str, target: str | None = None) -> D
 def sink_bulk_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Export the report as headered CSV and return the files read back with the report types."""
     target = target or fresh_dir(spark, "sink-csv")
-    report = report_in_memory(spark, root)
+    report = report_of_files(spark, root)
     write_bulk_csv(report, target)
     return read_bulk_csv(spark, target, report.schema)
 
 
 def sink_jdbc_replace(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
     """Replace the warehouse report table with the report and return the table read back."""
-    replace_jdbc_table(report_in_memory(spark, root), warehouse, S.REPORT_TABLE)
+    replace_jdbc_table(report_of_files(spark, root), warehouse, S.REPORT_TABLE)
     return read_jdbc_table(spark, warehouse, S.REPORT_TABLE)
 
 
@@ -276,10 +274,10 @@ def bank_quarter_profile(spark: SparkSession, root: str) -> DataFrame:
         quarter_of(F.col("TRIMESTRE")).alias("quarter"),
         *[_count(c).alias(n) for c, n in (("QUANTIDADE_DE_RECLAMACOES_REGULADAS_PROCEDENTES", "upheld"), ("QUANTIDADE_TOTAL_DE_RECLAMACOES", "total"))],
     ).where(F.col("cnpj").isNotNull() & F.col("year").isNotNull() & F.col("quarter").isNotNull())
-    per_q = recs.join(cnpjs, "cnpj", "left_semi").groupBy("cnpj", "year", "quarter").agg(
+    per_q = recs.groupBy("cnpj", "year", "quarter").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum("upheld").alias("upheld"), F.sum("total").alias("total")
     )
-    out = per_q.join(ratings, "cnpj", "left")
+    out = per_q.join(cnpjs, "cnpj", "left_semi").join(ratings, "cnpj", "left")
     return out.select("cnpj", "year", "quarter", "rating", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), "n_records", "upheld", "total")
 
 
@@ -313,8 +311,8 @@ def report_growth_since_cutoff(spark: SparkSession, root: str, cutoff: datetime
     cutoff_ms = int(cutoff.timestamp() * 1000)
     every = {d: jobs.landed_files(spark, root, d) for d in (S.BANKS, S.EMPLOYERS, S.COMPLAINTS)}
     early = {d: [f for f in fs if f.modified_ms < cutoff_ms] for d, fs in every.items()}
-    before = report_in_memory(spark, root, early).groupBy(F.col("CNPJ").alias("cnpj")).agg(F.count(F.lit(1)).alias("rows_before"))
-    after = report_in_memory(spark, root, every).groupBy(F.col("CNPJ").alias("cnpj")).agg(F.count(F.lit(1)).alias("rows_after"))
+    before = report_of_files(spark, root, early).groupBy(F.col("CNPJ").alias("cnpj")).agg(F.count(F.lit(1)).alias("rows_before"))
+    after = report_of_files(spark, root, every).groupBy(F.col("CNPJ").alias("cnpj")).agg(F.count(F.lit(1)).alias("rows_after"))
     out = before.join(after, before["cnpj"].eqNullSafe(after["cnpj"]), "full")
     rows_before = F.coalesce("rows_before", F.lit(0))
     rows_after = F.coalesce("rows_after", F.lit(0))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sluice.plans import jobs
+from sluice.plans import jobs, landed_queries
 from sluice.plans import schema as S
 from sluice.sinks.jdbc import Warehouse, read_jdbc_table
 
@@ -127,6 +127,15 @@ def test_failed_trusted_job_keeps_report_and_warehouse(spark, scratch):
     assert read_jdbc_table(spark, wh, S.REPORT_TABLE).count() == len(before)
 
 
+def test_results_written_elsewhere_outlive_the_next_run(spark, scratch):
+    _landing(scratch)
+    first = landed_queries.raw_to_delivery(spark, scratch, out=f"{scratch}/first")
+    rows = first.count()
+    assert landed_queries.raw_to_delivery(spark, scratch, out=f"{scratch}/second").count() == rows
+    assert len(first.collect()) == rows > 0
+    assert landed_queries.report_of_files(spark, scratch).count() == rows
+
+
 def test_trusted_complaints_from_files(spark, scratch):
     _landing(scratch)
     df = jobs.trusted_complaints_from(spark, scratch)
