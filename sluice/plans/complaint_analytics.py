@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.text import strip_whitespace
+from sluice.functions.text import null_tokens_to_null, strip_whitespace
 from sluice.plans.complaint_facts import COMPLAINT_RECORDS_SQL as _RECS
 from sluice.plans.complaint_facts import KEYED_QUARTERS_SQL as _KQ
 from sluice.plans.complaint_facts import REGISTRY_KEYS_SQL as _REG
+from sluice.plans.complaint_facts import TOKENS_SQL
 from sluice.plans.complaint_facts import WS_CLASS_SQL as _WS
 from sluice.plans.complaint_facts import complaint_records, keyed_quarters, registry_keys
 from sluice.plans.complaint_facts import strip_sql as _strip
@@ -297,6 +298,48 @@ def mojibake_names(lines: DataFrame) -> DataFrame:
     return per_name.select("name", "n_records", repaired.alias("repaired"))
 
 
+def institution_name(c) -> F.Column:
+    """A folded name without a closing '(CONGLOMERADO)'; NULL if nothing is left."""
+    return F.nullif(F.regexp_replace(fold_name(c), r" ?\(CONGLOMERADO\)\z", ""), F.lit(""))
+
+
+def keyless_complaint_resolution(lines: DataFrame, bank_lines: DataFrame) -> DataFrame:
+    """For every complaint without a key, the institution that goes by its name, if only one does.
+
+    Names are those of complaints that have a key and those of the bank registry."""
+    named = complaint_records(lines, []).withColumn("name", institution_name(null_tokens_to_null("instituicao_financeira")))
+    banks = registry_keys(bank_lines).where("cnpj_key IS NOT NULL").select(F.col("cnpj_key").alias("key"), institution_name(F.col("nome")).alias("name"))
+    known = named.where("key IS NOT NULL").select("key", "name").union(banks).where("name IS NOT NULL").distinct()
+    candidates = known.groupBy("name").agg(F.count("*").alias("n"), F.min("key").alias("only_key"))
+    candidates = candidates.withColumn("resolved_key", F.when(F.col("n") == 1, F.col("only_key")))
+    registered = banks.select(F.col("key").alias("resolved_key"), F.lit(True).alias("known")).distinct()
+    found = named.where("key IS NULL").join(candidates.join(registered, "resolved_key", "left"), "name", "left")
+    return found.select(
+        "file_path", "line_no", "name", F.coalesce("n", F.lit(0)).alias("n_candidates"), "resolved_key", F.coalesce("known", F.lit(False)).alias("registered")
+    )
+
+
+def report_quarter_freshness(files: DataFrame, bank_lines: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each UTC date on which files landed: all files so far, the latest quarter that a report
+    built at its end includes, and how many files hold complaints of that quarter.
+
+    A complaint enters the report when both its file and the first one naming its bank have landed."""
+    day = F.expr("date_from_unix_date(cast(unix_micros(landed_at) div 86400000000 AS int))")
+    landed = files.groupBy("file_path").agg(F.min(day).alias("day"))
+    banks = registry_keys(bank_lines).join(landed, "file_path").groupBy(F.col("cnpj_key").alias("key")).agg(F.min("day").alias("known"))
+    seen = keyed_quarters(lines, []).select("file_path", "key", "qidx").distinct().join(banks, "key").join(landed, "file_path")
+    seen = seen.groupBy("file_path", "qidx").agg(F.min(F.greatest("day", "known")).alias("day"))
+    counts = seen.groupBy("qidx", "day").agg(F.count("*").alias("n"))
+    n_so_far = F.sum("n").over(Window.partitionBy("qidx").orderBy("day"))
+    latest = counts.select("day", F.struct("qidx", n_so_far.alias("n_files")).alias("latest")).groupBy("day").agg(F.max("latest").alias("latest"))
+    # One row a date from here on, so a single task can take them all.
+    so_far = Window.orderBy("day")
+    builds = landed.groupBy("day").agg(F.count("*").alias("n")).join(latest, "day", "left").select(
+        F.col("day").alias("build_date"), F.sum("n").over(so_far).alias("n_files"), F.max("latest").over(so_far).alias("latest")
+    )
+    return builds.select("build_date", "n_files", *_year_quarter(F.col("latest.qidx")), F.coalesce("latest.n_files", F.lit(0)).alias("n_quarter_files"))
+
+
 # --- reference SQL (DuckDB, over the record tables registered as views) ---------------------
 
 _QUARTER_TOTALS = f"(SELECT key, year, quarter, qidx, sum(total) AS total FROM {_KQ} GROUP BY ALL HAVING sum(total) IS NOT NULL)"
@@ -422,3 +465,28 @@ GROUP BY cnpj_key"""
 
 APPROX_DISTINCT_INSTITUTIONS_SQL = f"""
 SELECT year, quarter, CAST(count(DISTINCT key) AS DOUBLE) AS est_institutions FROM {_KQ} GROUP BY year, quarter"""
+
+
+def _institution_name_sql(x: str) -> str:
+    folded = "upper(" + _strip(f"regexp_replace({x}, '{_WS}+', ' ', 'g')") + ")"
+    return f"NULLIF(regexp_replace({folded}, ' ?\\(CONGLOMERADO\\)$', ''), '')"
+
+
+_KNOWN_NAME = f"CASE WHEN instituicao_financeira NOT IN {TOKENS_SQL} THEN instituicao_financeira END"
+KEYLESS_COMPLAINT_RESOLUTION_SQL = f"""
+WITH c AS (SELECT file_path, line_no, key, {_institution_name_sql(_KNOWN_NAME)} AS name FROM {_RECS}),
+b AS (SELECT cnpj_key AS key, {_institution_name_sql('nome')} AS name FROM {_REG} WHERE cnpj_key IS NOT NULL),
+n AS (SELECT name, count(DISTINCT key) AS n, min(key) AS key FROM (SELECT key, name FROM c UNION ALL SELECT key, name FROM b)
+      WHERE key IS NOT NULL AND name IS NOT NULL GROUP BY name)
+SELECT file_path, line_no, c.name, coalesce(n, 0) AS n_candidates, CASE WHEN n = 1 THEN n.key END AS resolved_key,
+       coalesce(n = 1 AND n.key IN (SELECT key FROM b), false) AS registered
+FROM c LEFT JOIN n ON c.name = n.name WHERE c.key IS NULL"""
+
+REPORT_QUARTER_FRESHNESS_SQL = f"""
+WITH f AS (SELECT file_path, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM source_files),
+b AS (SELECT cnpj_key, min(day) AS known FROM {_REG} JOIN f USING (file_path) WHERE cnpj_key IS NOT NULL GROUP BY cnpj_key),
+q AS (SELECT DISTINCT file_path, qidx, greatest(day, known) AS since FROM {_KQ} JOIN b ON key = cnpj_key JOIN f USING (file_path)),
+l AS (SELECT d.day, max(qidx) AS latest FROM (SELECT DISTINCT day FROM f) d LEFT JOIN q ON since <= d.day GROUP BY d.day)
+SELECT l.day AS build_date, (SELECT count(*) FROM f WHERE f.day <= l.day) AS n_files, latest // 4 AS year, latest % 4 + 1 AS quarter,
+       (SELECT count(DISTINCT file_path) FROM q WHERE qidx = latest AND since <= l.day) AS n_quarter_files
+FROM l"""

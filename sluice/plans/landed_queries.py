@@ -112,9 +112,10 @@ def trusted_employers(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def trusted_complaints(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the complaint job (writes trust-data/reclamacoes) and return the written table."""
+    """Run the complaint job (writes trust-data/reclamacoes) and return the written table, without
+    the columns of blank header fields."""
     jobs.run_trusted_complaints(spark, root, out)
-    return spark.read.parquet(jobs.trusted_path(out or root, S.COMPLAINTS))
+    return spark.read.parquet(jobs.trusted_path(out or root, S.COMPLAINTS)).select(*S.COMPLAINT_COLUMNS)
 
 
 def match_on_key_sets(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Queries that read the stored record tables of a folder (``<folder>/<table>.parquet``).
 
-Each function takes ``(spark, folder)`` and returns a lazy DataFrame; the work is defined in
-:mod:`sluice.plans.complaint_analytics`, :mod:`sluice.plans.audits` and
-:mod:`sluice.plans.manifest`.
+Each function takes ``(spark, folder)`` and returns a DataFrame; the work is defined in the modules
+imported here. Those that write tables take the folder ``out`` for them, by default a new one under
+the shared folder for intermediate data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import audits, complaint_analytics as ca, manifest, modeling, name_matching
+from sluice.plans import audits, complaint_analytics as ca, manifest, modeling, name_matching, quarantine, registry_history
+from sluice.session import fresh_dir
 from sluice.sources.tables import read_table
 
 
@@ -180,3 +181,24 @@ def institution_complaint_clusters(spark, folder):
 
 def employer_bank_similarity_match(spark, folder):
     return name_matching.employer_bank_similarity_match(_employers(spark, folder), _banks(spark, folder))
+
+
+def keyless_complaint_resolution(spark, folder):
+    return ca.keyless_complaint_resolution(_lines(spark, folder), _banks(spark, folder))
+
+
+def report_quarter_freshness(spark, folder):
+    return ca.report_quarter_freshness(_files(spark, folder), _banks(spark, folder), _lines(spark, folder))
+
+
+def complaint_quarantine(spark, folder, out=None):
+    return quarantine.quarantine_complaints(_lines(spark, folder), out or fresh_dir(spark, "quarantine"))
+
+
+def bank_registry_history(spark, folder, out=None):
+    return registry_history.write_history(_banks(spark, folder), _files(spark, folder), out or fresh_dir(spark, "history"))
+
+
+def delivery_star_schema(spark, folder, out=None):
+    tables = [read(spark, folder) for read in (_banks, _employers, _lines, _files)]
+    return registry_history.write_star_schema(*tables, out or fresh_dir(spark, "star"))
