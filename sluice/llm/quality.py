@@ -5,7 +5,8 @@ The references are learned from the corpus itself: per language, how often each
 occurs, and how often each of the language's most common words. A text is compared with every
 reference by Jensen-Shannon distance (0 for equal distributions, 1 for disjoint ones) and judged by
 the closest. Short texts give unreliable histograms, so each comparison has a minimum length, below
-which it doesn't count against the text.
+which it doesn't count against the text. Nor does it where no language with a reference is written in
+the text's alphabet.
 """
 
 from __future__ import annotations
@@ -25,6 +26,20 @@ CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other l
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 _FLUSH_AT = 500_000
+# Alphabets by the first bytes of their characters in UTF-8. Bytes that mostly begin signs are in none.
+_ALPHABETS = {
+    "Latin": b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + bytes(range(0xC3, 0xCC)),
+    "Greek": b"\xcd\xce\xcf",
+    "Cyrillic": b"\xd0\xd1\xd2\xd3",
+    "Armenian": b"\xd4\xd5",
+    "Hebrew": b"\xd6\xd7",
+    "Arabic": b"\xd8\xd9\xda\xdb",
+    "Indic and Thai": b"\xe0",
+    "Georgian, Ethiopic and Khmer": b"\xe1",
+    "Chinese and Japanese": bytes(range(0xE3, 0xEA)),
+    "Korean": b"\xea\xeb\xec\xed",
+}
+_LEAST_IN_ALPHABET = 0.1
 
 
 def _class_table() -> np.ndarray:
@@ -50,6 +65,8 @@ def _class_table() -> np.ndarray:
 
 _CLASS_OF = _class_table()
 _STARTS = _CLASS_OF.sum(axis=1)
+_ALPHABET_OF = np.array([[byte in own for own in _ALPHABETS.values()] for byte in range(256)], np.int64)
+_COUNTED = np.hstack([_CLASS_OF, _ALPHABET_OF])
 
 
 def _bytes_in(text: bytes) -> np.ndarray:
@@ -72,32 +89,39 @@ class Rules:
 
 @dataclass(frozen=True)
 class References:
-    """Per language: shares of the character classes (rows of ``classes``), and shares of the
-    common ``words`` plus one last column for all other words (rows of ``shares``)."""
+    """Per language: shares of the character classes (rows of ``classes``), whether it is written in
+    each alphabet (rows of ``alphabets``), the numbers in ``words`` of its own common words (rows of
+    ``common``), and their shares plus that of all other words (rows of ``shares``)."""
 
     languages: list[str]
     classes: np.ndarray
+    alphabets: np.ndarray
     words: dict[bytes, int]
+    common: np.ndarray
     shares: np.ndarray
 
+    def fit(self, seen: np.ndarray) -> bool:
+        """Whether any language is written in the main alphabet of a text with these bytes."""
+        letters = seen @ _ALPHABET_OF
+        return bool(self.languages) and (not letters.any() or bool(self.alphabets[:, letters.argmax()].any()))
 
-def learn_references(docs: DataFrame, common_words: int = 100, min_share: float = 0.001) -> References:
+
+def learn_references(docs: DataFrame, common_words: int = 100) -> References:
     """Learn the references from all texts with a language.
 
-    Counts cover every word of every text; they are summed within each task before the shuffle. Only
-    languages with at least ``min_share`` of all words get a reference, so there are at most
-    ``1 / min_share`` of them with ``common_words`` words each: that bounds what reaches the driver.
+    Counts cover every word of every text; they are summed within each task before the shuffle. Every
+    language gets a reference, however rare it is; only its ``common_words`` words reach the driver.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
-        classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(CLASSES), np.int64))
+        classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_COUNTED.shape[1], np.int64))
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, counts in words.items():
-                keys = [*counts, b"", *(str(i).encode() for i in range(len(CLASSES)))]
+                keys = [*counts, b"", *(str(i).encode() for i in range(_COUNTED.shape[1]))]
                 n = np.r_[np.fromiter(counts.values(), np.int64, len(counts)), counts.total(), classes[lang]]
-                kinds = np.repeat(["word", "total", "class"], [len(counts), 1, len(CLASSES)])
+                kinds = np.repeat(["word", "total", "class"], [len(counts), 1, _COUNTED.shape[1]])
                 columns = [pa.array(np.repeat(lang, len(n)), pa.string()), pa.array(kinds, pa.string()), pa.array(keys, pa.binary()).cast(pa.string()), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "kind", "key", "n"])
             words.clear()
@@ -106,7 +130,7 @@ def learn_references(docs: DataFrame, common_words: int = 100, min_share: float
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
                 words[lang].update(text.lower().split())
-                classes[lang] += _bytes_in(text) @ _CLASS_OF
+                classes[lang] += _bytes_in(text) @ _COUNTED
                 if len(words[lang]) > _FLUSH_AT:
                     yield from flush()
         yield from flush()
@@ -120,23 +144,25 @@ def learn_references(docs: DataFrame, common_words: int = 100, min_share: float
         F.max(F.when(F.col("kind") == "total", F.col("n"))).alias("total"),
         F.collect_list(F.struct("kind", "key", "n")).alias("counts"),
     )
-    all_words = per_lang.agg(F.sum("total")).scalar()
-    rows = per_lang.where((F.col("total") > 0) & (F.col("total") >= min_share * all_words)).orderBy("lang").collect()
-    words = sorted({c.key.encode() for r in rows for c in r.counts if c.kind == "word"})
-    column = {w: i for i, w in enumerate(words)}
-    classes, shares = np.zeros((len(rows), len(CLASSES))), np.zeros((len(rows), len(words) + 1))
+    rows = per_lang.where("total > 0").orderBy("lang").collect()
+    column = {w: i for i, w in enumerate(sorted({c.key.encode() for r in rows for c in r.counts if c.kind == "word"}))}
+    counted, shares = np.zeros((len(rows), _COUNTED.shape[1])), np.zeros((len(rows), common_words + 1))
+    common = np.full((len(rows), common_words), len(column))  # the number after the last word stands for none
     for i, row in enumerate(rows):
+        own = [c for c in row.counts if c.kind == "word"]
+        common[i, : len(own)] = [column[c.key.encode()] for c in own]
+        shares[i, : len(own)] = [c.n / row.total for c in own]
         for c in row.counts:
             if c.kind == "class":
-                classes[i, int(c.key)] = c.n
-            elif c.kind == "word":
-                shares[i, column[c.key.encode()]] = c.n / row.total
+                counted[i, int(c.key)] = c.n
     shares[:, -1] = 1 - shares.sum(axis=1)
-    return References([r.lang for r in rows], classes / np.maximum(classes.sum(axis=1, keepdims=True), 1), column, shares)
+    classes, letters = np.hsplit(counted, [len(CLASSES)])
+    alphabets = (letters > 0) & (letters >= _LEAST_IN_ALPHABET * letters.sum(axis=1, keepdims=True))
+    return References([r.lang for r in rows], classes / np.maximum(classes.sum(axis=1, keepdims=True), 1), alphabets, column, common, shares)
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (base 2) between distribution ``p`` and each row of ``q``."""
+    """Jensen-Shannon distance (base 2) between distribution ``p``, or each row of it, and each row of ``q``."""
     m = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         left = np.where(p > 0, p * np.log2(p / m), 0).sum(axis=-1)
@@ -166,15 +192,16 @@ def judge(text: bytes, refs: References, rules: Rules) -> tuple:
     n_repeat = repeated_words(words)
     base_failed = n_words < rules.min_words or 100 * n_repeat > rules.max_repeated_percent * n_words
     class_distance = word_distance = None
-    if refs.languages and n_chars >= max(1, rules.min_chars_for_classes):
+    fit = refs.fit(seen)
+    if fit and n_chars >= max(1, rules.min_chars_for_classes):
         class_distance = float(jensen_shannon(seen @ _CLASS_OF / n_chars, refs.classes).min())
-    if refs.languages and n_words >= max(1, rules.min_words_for_common):
+    if fit and n_words >= max(1, rules.min_words_for_common):
         common = Counter(filter(refs.words.__contains__, text.lower().split()))
-        shares = np.zeros(len(refs.words) + 1)
+        share = np.zeros(len(refs.words) + 1)
         for word, n in common.items():
-            shares[refs.words[word]] = n / n_words
-        shares[-1] = 1 - common.total() / n_words
-        word_distance = float(jensen_shannon(shares, refs.shares).min())
+            share[refs.words[word]] = n / n_words
+        own = share[refs.common]
+        word_distance = float(jensen_shannon(np.c_[own, np.clip(1 - own.sum(axis=1), 0, 1)], refs.shares).min())
     odd = (class_distance or 0) > rules.max_class_distance or (word_distance or 0) > rules.max_word_distance
     if class_distance is not None and word_distance is not None:
         odd = odd or class_distance + word_distance > rules.max_both
@@ -191,7 +218,8 @@ def quality_report(docs: DataFrame, refs: References, rules: Rules = Rules()) ->
 
     Counts of words, of code points in words, of symbols, of lines equal to an earlier line and of
     words in repeated three-word windows; ``base_failed`` if the text is too short or too
-    repetitive; the distances to the closest language, null where the text is too short for them;
+    repetitive; the distances to the closest language, null where the text is too short for them
+    or no language has its alphabet;
     ``kept``, the verdict. A null or empty text has no words and isn't kept; repeated rows are
     judged alike; without references the distances are null.
     """

@@ -88,6 +88,23 @@ def test_quality_measures(docs):
     assert quality.judge(good.encode(), refs, rules)[6] and not quality.judge(noise.encode(), refs, rules)[6]
 
 
+def test_texts_of_rare_languages_are_kept(spark):
+    russian = "и в не на что он как это по но из за то же все она так его только мне было вот от меня еще нет о ему теперь когда".split()
+    greek = "και το να η δεν που με για από είναι θα στο τα ο μου".split()
+
+    def text(words, i):
+        return " ".join(words[(i * j + j * j // 7) % len(words)] for j in range(1, 121))
+
+    rows = [(0, text(russian, 7), "ru"), (1, text(greek, 4), None), (2, "$$$ &&& ### %%% " * 40, None)]
+    rows += [(i, text(WORDS, i) * 20, "en") for i in range(3, 103)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    refs = quality.learn_references(docs)
+    assert refs.languages == ["en", "ru"]
+    rules = quality.Rules(max_repeated_percent=100)
+    kept = {r.doc_id for r in quality.keep_good(docs.where("doc_id < 4"), refs, rules).collect()}
+    assert kept == {0, 1, 3}
+
+
 def test_personal_data(spark):
     texts = [None, "", "mail é😀 x@y.zz, a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1, 4111 1111 1111 1111 or 4111-1111-1111-1112",
              "+1 (017) 555-7713 and GB82 WEST 1234 5698 7654 32; GB83 WEST 1234 5698 7654 32", "1" * 50000, "a@b" + ".c" * 30000]
