@@ -81,8 +81,21 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda t: F.contains(t, F.lit("+")), lambda hit: F.length(_digits(hit)).between(9, 15)),
 )
 
+# Characters of an account number by country: those registered, then those in use without registration.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+UNREGISTERED_IBAN_LENGTHS = {25: "AO CV GW MZ", 26: "DZ IR", 27: "CF CG CM GA GQ KM MG TD", 28: "BF BJ CI MA ML NE SN TG"}
+_IBANS = "|".join(
+    f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+"
+    for lengths in (IBAN_LENGTHS, UNREGISTERED_IBAN_LENGTHS) for length, codes in lengths.items()
+)
+
 ADDED_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", lambda t: t.rlike("[A-Z]{2}[0-9]{2}"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBANS})(?![A-Za-z0-9])", lambda t: t.rlike("[A-Z]{2}[0-9]{2}"),
          lambda hit: mod_97(F.replace(hit, F.lit(" "), F.lit("")))),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda t: t.rlike("[0-9]{3}-[0-9]{2}-"),
          lambda hit: F.lit(True), 0.5, "ssn|social security|national id|tax id|id number"),

@@ -105,6 +105,14 @@ def test_texts_of_rare_languages_are_kept(spark):
     assert kept == {0, 1, 3}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO9386011117947"]
+    texts = [f"Pay {n}{after}" for n in numbers for after in (" Please", " BIC COBADEFF", " 2024", "", ".")]
+    found = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"))
+    clean = found.select("text", personal_data.redact(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert {r.text: r.clean for r in clean} == {f"Pay {n}{after}": f"Pay [IBAN]{after}" for n in numbers for after in (" Please", " BIC COBADEFF", " 2024", "", ".")}
+
+
 def test_personal_data(spark):
     texts = [None, "", "mail é😀 x@y.zz, a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1, 4111 1111 1111 1111 or 4111-1111-1111-1112",
              "+1 (017) 555-7713 and GB82 WEST 1234 5698 7654 32; GB83 WEST 1234 5698 7654 32", "1" * 50000, "a@b" + ".c" * 30000]
