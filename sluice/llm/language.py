@@ -21,6 +21,7 @@ from sluice.sources.tables import read_table
 
 UNDETERMINED = "und"
 _BYTES_AT_ONCE = 1 << 20
+_LANGUAGES_AT_ONCE = 256
 _LAST_LETTER = 0x323B0
 
 
@@ -113,40 +114,46 @@ def train(
     sizes: tuple[int, ...] = (2, 3),
     buckets: int = 1 << 15,
     texts_per_language: int = 20_000,
-    min_share: float = 0.001,
 ) -> LanguageModel:
     """Fit the model on texts with a language (columns ``doc_id``, ``text`` and ``lang``).
 
     Of a language with more than ``texts_per_language`` texts, about so many are used, chosen by a
-    hash of ``doc_id``. Languages with less than ``min_share`` of the texts are not learned, which
-    bounds the model to ``1 / min_share`` columns. N-grams are counted within the tasks.
+    hash of ``doc_id``. Every language is learned, however rare it is. N-grams are counted within the
+    tasks.
     """
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    known = known.select(F.col("doc_id"), F.col("text").cast("string"), F.col("lang").cast("string"))
+    rows = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").collect()
+    if not rows:
+        return LanguageModel([], np.zeros((buckets, 0)), np.zeros(0), sizes)
+    column = {r.lang: i for i, r in enumerate(rows)}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        counts: dict[int, np.ndarray] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, own in counts.items():
+                at = np.flatnonzero(own)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), lang, np.int32)), pa.array(at.astype(np.int32)), pa.array(own[at])], ["lang", "bucket", "n"])
+            counts.clear()
+
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
-                own = counts.setdefault(lang, np.zeros(buckets, np.int64))
+                if column[lang] not in counts and len(counts) == _LANGUAGES_AT_ONCE:
+                    yield from flush()
+                own = counts.setdefault(column[lang], np.zeros(buckets, np.int64))
                 own += np.bincount(ngram_buckets([text], sizes, buckets)[0], minlength=buckets)
-        for lang, own in counts.items():
-            at = np.flatnonzero(own)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(own[at])], ["lang", "bucket", "n"])
+        yield from flush()
 
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    known = known.select(F.col("doc_id"), F.col("text").cast("string"), F.col("lang").cast("string"))
-    sizes_of = known.groupBy("lang").agg(F.count("*").alias("n"))
-    rows = sizes_of.where(F.col("n") >= min_share * sizes_of.agg(F.sum("n")).scalar()).orderBy("lang").collect()
-    if not rows:
-        return LanguageModel([], np.zeros((buckets, 0)), np.zeros(0), sizes)
     share = F.create_map(*[F.lit(x) for r in rows for x in (r.lang, texts_per_language / r.n)])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * F.element_at(share, F.col("lang"))
-    counts = known.where(drawn).select("lang", "text").mapInArrow(run, "lang string, bucket long, n long")
+    counts = known.where(drawn).select("lang", "text").mapInArrow(run, "lang int, bucket int, n long")
     totals = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    column = {r.lang: i for i, r in enumerate(rows)}
-    seen = np.ones((buckets, len(rows)))
-    seen[totals["bucket"].to_numpy(), [column[x] for x in totals["lang"].to_pylist()]] += totals["n"].to_numpy()
+    seen = np.ones((buckets, len(rows)), np.float32, order="F")
+    seen[totals["bucket"].to_numpy(), totals["lang"].to_numpy()] += totals["n"].to_numpy()
+    weights = np.log(seen / seen.sum(axis=0, dtype=float).astype(np.float32))
     prior = np.array([r.n for r in rows], float)
-    return LanguageModel(list(column), np.log(seen / seen.sum(axis=0)), np.log(prior / prior.sum()), sizes)
+    return LanguageModel(list(column), weights, np.log(prior / prior.sum()), sizes)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -184,3 +184,12 @@ def test_languages(spark):
     assert all(0 <= s <= 1 for _, s in found.values())
     nothing = language.train(odd.limit(0).withColumn("lang", F.lit("en")))
     assert {r.lang_pred for r in language.identify(odd, nothing).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the wheat that grows with which", "en") for i in range(2999)] + [(3000, "kissa ja koira juoksevat yhdessä metsässä", "fi")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs)
+    assert model.languages == ["en", "fi"]
+    found = language.identify(docs.where("doc_id >= 2998"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {2998: "en", 3000: "fi"}
