@@ -11,9 +11,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.session import stored
@@ -39,37 +40,67 @@ def passage_hash(*passages: str) -> int:
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Per message its own text and the hashes that link it: ``own`` and ``own_quoting`` (with what it
-    quotes), and ``parent`` and ``parent_quoting``, the same hashes of the message it answers."""
-    names = ["own", "own_quoting", "parent", "parent_quoting"]
+    """Per message its own text, the hashes under which replies find it (``known_by``: with what it
+    quotes, and alone), and those of the message it answers (``wanted``), the surest first."""
 
-    def hashes(levels: list[str]) -> tuple:
+    def hashes(levels: list[str]) -> tuple[list[int], list[int]]:
         own, first, second = (*levels, "", "")[:3]
-        answers = (passage_hash(first), passage_hash(first, second)) if first else (None, None)
-        return ((passage_hash(own), passage_hash(own, first)) if own else (None, None)) + answers
+        known_by = [passage_hash(own, first), passage_hash(own)] if own else []
+        return known_by, [passage_hash(first, second), passage_hash(first)] if first else []
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             levels = [quote_levels(t or "") for t in batch.column("text").to_pylist()]
-            links = list(zip(*map(hashes, levels), strict=True)) or [()] * 4
-            columns = [batch.column("message_id"), pa.array([x[0] for x in levels], pa.string()), *(pa.array(c, pa.int64()) for c in links)]
-            yield pa.RecordBatch.from_arrays(columns, ["message_id", "text", *names])
+            links = list(zip(*map(hashes, levels), strict=True)) or [()] * 2
+            columns = [batch.column("message_id"), pa.array([x[0] for x in levels], pa.string()), *(pa.array(c, pa.list_(pa.int64())) for c in links)]
+            yield pa.RecordBatch.from_arrays(columns, ["message_id", "text", "known_by", "wanted"])
 
     messages = messages.select(F.col("message_id").cast("long"), F.col("text").cast("string"))
-    return messages.mapInArrow(run, "message_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    return messages.mapInArrow(run, "message_id long, text string, known_by array<long>, wanted array<long>")
+
+
+def _latest_before(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by hash and message, the latest message known by the hash (``choice`` -1) before
+    each one that wants it. Where that may lie in an earlier partition, ``parent_id`` is null. A last row
+    without ``message_id`` hands the partition's last known message on to later ones."""
+    names = ["hash", "message_id", "choice", "parent_id"]
+    begins_with = last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, message, choice = (batch.column(n).to_numpy() for n in names[:3])
+        begins_with = key[0] if begins_with is None else begins_with
+        at = np.maximum.accumulate(np.where(choice < 0, np.arange(len(key)), -1))
+        same, parent = (at >= 0) & (key[at] == key), message[at]
+        if last:
+            carried = (at < 0) & (key == last[0])
+            same, parent = same | carried, np.where(carried, last[1], parent)
+        if at[-1] >= 0:
+            last = int(key[at[-1]]), int(message[at[-1]])
+        kept = (choice >= 0) & (same | (key == begins_with))
+        columns = [pa.array(c[kept]) for c in (key, message, choice)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(parent[kept], mask=~same[kept])], names)
+    if last:
+        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((last[0], None, None, last[1]), (pa.int64(), pa.int64(), pa.int32(), pa.int64()), strict=True)], names)
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
-    """``message_id`` and ``parent_id`` of every message that answers an earlier one: the first that
-    has the quoted text and quotes the same, or else the first that has the quoted text."""
-    replies = parsed.where("parent IS NOT NULL").select("message_id", "parent", "parent_quoting")
-    found = []
-    for own, wanted in (("own_quoting", "parent_quoting"), ("own", "parent")):
-        first = parsed.where(F.col(own).isNotNull()).groupBy(F.col(own).alias(wanted)).agg(F.min("message_id").alias("parent_id"))
-        linked = replies.join(stored(first, "originals"), wanted).where("parent_id < message_id")
-        found.append(linked.select("message_id", "parent_id", F.lit(len(found)).alias("choice")))
-    best = F.min(F.struct("choice", "parent_id"))["parent_id"]
-    return found[0].union(found[1]).groupBy("message_id").agg(best.alias("parent_id"))
+    """``message_id`` and ``parent_id`` of every message that answers an earlier one: the latest before
+    it that is known by the first of its ``wanted`` hashes that any earlier message has.
+
+    Hashes are dealt out in ranges of hash and message, so one that very many messages share is spread
+    over several tasks."""
+    parsed = parsed.where("message_id IS NOT NULL")
+    known = parsed.select(F.explode("known_by").alias("hash"), "message_id", F.lit(-1).alias("choice"))
+    wanted = parsed.select(F.posexplode("wanted").alias("choice", "hash"), "message_id")
+    ordered = known.unionByName(wanted).repartitionByRange("hash", "message_id").sortWithinPartitions("hash", "message_id", F.desc("choice"))
+    found = stored(ordered.mapInArrow(_latest_before, "hash long, message_id long, choice int, parent_id long"), "quotations")
+    until = F.lead("parent_id").over(Window.partitionBy("hash").orderBy("parent_id"))
+    handed_on = found.where("message_id IS NULL").select("hash", F.col("parent_id").alias("latest"), until.alias("until"))
+    waiting = found.where("message_id IS NOT NULL AND parent_id IS NULL").drop("parent_id").join(F.broadcast(handed_on), "hash")
+    waiting = waiting.where("latest < message_id AND (until IS NULL OR message_id <= until)").withColumnRenamed("latest", "parent_id")
+    links = found.where("message_id IS NOT NULL AND parent_id IS NOT NULL").unionByName(waiting.drop("until"))
+    return links.groupBy("message_id").agg(F.min(F.struct("choice", "parent_id"))["parent_id"].alias("parent_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -79,8 +110,9 @@ def conversations(messages: DataFrame) -> DataFrame:
     sorted by ``conversation_id`` (the id of its first message), ``depth`` (replies between them) and
     ``message_id``, with ``parent_id`` (null for first messages) and the message's own ``text``.
 
-    A message that quotes nothing known begins a conversation; null and empty texts do too. Messages
-    with the same text and the same quotations are answered as one, the first. Repeated rows stay.
+    A message that quotes nothing known begins a conversation; null and empty texts do too. Of
+    messages with the same text and the same quotations, the latest before a reply is the one it
+    answers. Repeated rows stay.
     """
     parsed = stored(_parse(messages), "messages")
     parents = stored(link_replies(parsed), "replies")

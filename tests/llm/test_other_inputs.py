@@ -44,3 +44,22 @@ def test_conversations_from_quotes(spark):
     assert found == {1: (1, 0, None, "Hello\nthere"), 2: (1, 1, 1, "Hi!"), 5: (1, 2, 2, "Good"), 3: (3, 0, None, "Hi!"),
                      4: (4, 0, None, "Well"), 6: (6, 0, None, ""), 7: (7, 0, None, ""), 8: (8, 0, None, "")}
     assert [r.message_id for r in rows] == [1, 2, 5, 3, 4, 6, 7, 8]
+
+
+def test_replies_answer_the_latest_message_with_the_quoted_text(spark):
+    # Invented mail: every conversation opens alike; some answers are alike too.
+    rows = [(10 * i + 1, "Hi") for i in range(400)] + [(10 * i + 5, f"Hello {i % 3}\n> Hi") for i in range(400)]
+    rows += [(10 * i + 7, f"Bye\n> Hello {i % 3}\n> > Hi") for i in range(400)] + [(0, "Too early\n> Hi"), (5000, "Hi\n> Hi")]
+    messages = spark.createDataFrame(rows, "message_id long, text string").repartition(4)
+    want = {10 * i + j: p and 10 * i + p for i in range(400) for j, p in ((1, None), (5, 1), (7, 5))} | {0: None, 5000: 3991}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (1, 13):  # the common text in one range, and in several
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = quotations.conversations(messages).collect()
+            assert {r.message_id: r.parent_id for r in found} == want
+            assert all(r.conversation_id == r.message_id // 10 * 10 + 1 for r in found if r.message_id not in (0, 5000))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
