@@ -3,7 +3,8 @@
 Mail and forum archives often lack reply headers, but replies quote what they answer, with one more
 ``>`` at each level. The text at a reply's first level is thus the parent's own text, and that at its
 second level what the parent quotes. Both are normalised and hashed, and joined to the hashes of the
-messages' own texts. Following the parents leads to the first message of each conversation.
+messages' own texts. A reply that quotes only parts is joined by its quoted paragraphs instead, the
+longest first. Following the parents leads to the first message of each conversation.
 """
 
 from __future__ import annotations
@@ -22,15 +23,34 @@ from sluice.session import stored
 _MARKS = re.compile(r"[ \t]*((?:>[ \t]?)*)(.*)", re.DOTALL)
 
 
-def quote_levels(text: str) -> list[str]:
-    """The text at each quote level, lines joined; level 0 is the message's own text."""
-    levels: list[list[str]] = [[]]
+def marked_lines(text: str) -> list[tuple[int, str]]:
+    """The quote level of each line, and the line without its marks."""
+    found = []
     for line in text.split("\n"):
         marks, rest = _MARKS.fullmatch(line).groups()
-        level = marks.count(">")
+        found.append((marks.count(">"), rest if ">" in marks else line))
+    return found
+
+
+def quote_levels(lines: list[tuple[int, str]]) -> list[str]:
+    """The text at each quote level, lines joined; level 0 is the message's own text."""
+    levels: list[list[str]] = [[]]
+    for level, line in lines:
         levels.extend([] for _ in range(level + 1 - len(levels)))
-        levels[level].append(rest if level else line)
-    return ["\n".join(lines).strip() for lines in levels]
+        levels[level].append(line)
+    return ["\n".join(own).strip() for own in levels]
+
+
+def paragraphs(lines: list[tuple[int, str]], level: int) -> list[str]:
+    """The different paragraphs at one quote level, the longest first. Empty lines, the dashes above a
+    signature and lines of other levels end a paragraph."""
+    found: list[list[str]] = [[]]
+    for at, line in lines:
+        if at == level and line.strip() not in ("", "--"):
+            found[-1].append(line)
+        elif found[-1]:
+            found.append([])
+    return sorted({"\n".join(own) for own in found if own}, key=lambda p: (-len(p), p))
 
 
 def passage_hash(*passages: str) -> int:
@@ -41,18 +61,21 @@ def passage_hash(*passages: str) -> int:
 
 def _parse(messages: DataFrame) -> DataFrame:
     """Per message its own text, the hashes under which replies find it (``known_by``: with what it
-    quotes, and alone), and those of the message it answers (``wanted``), the surest first."""
+    quotes, alone, and by paragraph), and those of the message it answers (``wanted``), the surest
+    first."""
 
-    def hashes(levels: list[str]) -> tuple[list[int], list[int]]:
-        own, first, second = (*levels, "", "")[:3]
-        known_by = [passage_hash(own, first), passage_hash(own)] if own else []
-        return known_by, [passage_hash(first, second), passage_hash(first)] if first else []
+    def hashes(lines: list[tuple[int, str]]) -> tuple[str, list[int], list[int]]:
+        own, first, second = (*quote_levels(lines), "", "")[:3]
+        # Two empty passages tell a paragraph from a whole text.
+        parts = [[passage_hash(p, "", "") for p in paragraphs(lines, level)] for level in (0, 1)]
+        known_by = [passage_hash(own, first), passage_hash(own), *parts[0]] if own else []
+        return own, known_by, [passage_hash(first, second), passage_hash(first), *parts[1]] if first else []
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            levels = [quote_levels(t or "") for t in batch.column("text").to_pylist()]
-            links = list(zip(*map(hashes, levels), strict=True)) or [()] * 2
-            columns = [batch.column("message_id"), pa.array([x[0] for x in levels], pa.string()), *(pa.array(c, pa.list_(pa.int64())) for c in links)]
+            rows = [hashes(marked_lines(t or "")) for t in batch.column("text").to_pylist()]
+            own, *links = list(zip(*rows, strict=True)) or [()] * 3
+            columns = [batch.column("message_id"), pa.array(own, pa.string()), *(pa.array(c, pa.list_(pa.int64())) for c in links)]
             yield pa.RecordBatch.from_arrays(columns, ["message_id", "text", "known_by", "wanted"])
 
     messages = messages.select(F.col("message_id").cast("long"), F.col("text").cast("string"))

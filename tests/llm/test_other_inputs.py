@@ -63,3 +63,13 @@ def test_replies_answer_the_latest_message_with_the_quoted_text(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_replies_that_quote_only_parts(spark):
+    # Invented mail: a reply to one paragraph, one without the signature, and one between the quotes.
+    first = "Hi all,\n\nthe boat leaves at nine.\nBe there.\n\nBring some food.\n-- \nAnn"
+    texts = {1: first, 2: "Hi all,\n\nsomething else", 3: "Which boat?\n> the boat leaves at nine.\n> Be there.",
+             4: "Fine\n> Hi all,\n>\n> the boat leaves at nine.\n> Be there.\n>\n> Bring some food.",
+             5: "> the boat leaves at nine.\n> Be there.\nI will.\n> Bring some food.\nBread?", 6: "Yes\n> Bread?", 7: "No\n> the boat"}
+    found = quotations.conversations(spark.createDataFrame(list(texts.items()), "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 5, 7: None}
