@@ -105,36 +105,40 @@ def _exchange(a: int, source: int, where: np.ndarray, fill: np.ndarray, lengths:
     return None
 
 
+def _improve(source: int, where: np.ndarray, fill: np.ndarray, lengths: np.ndarray, capacity: int) -> bool:
+    """Make the exchange of the longest piece in ``source`` that allows one; False if none does."""
+    own = np.flatnonzero(where == source)
+    for a in own[np.argsort(-lengths[own], kind="stable")].tolist():
+        if step := _exchange(a, source, where, fill, lengths, capacity):
+            target, back = step
+            moved = lengths[a] - lengths[back].sum()
+            where[a], where[back] = target, source
+            fill[target] += moved
+            fill[source] -= moved
+            return True
+    return False
+
+
 def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[list, list]:
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.array([], int)
     return keys[starts].tolist(), np.split(values, starts[1:]) if len(keys) else []
 
 
-def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, max_steps: int = 2000) -> list[list[int]]:
-    """Empty the least filled sequences by improving exchanges, until the number of sequences can't
-    be less, all have been tried, or ``max_steps`` exchanges are made. The result always holds every
-    piece; ``max_steps`` only bounds the effort for saving one more sequence."""
+def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
+    """Empty the least filled sequences. From the emptiest on, each gives pieces away until no exchange
+    improves it; this is repeated as long as it saves a sequence and there can still be fewer. Each exchange
+    raises the sum of squared fills, so the search comes to an end. The result holds every piece."""
     least = -(-int(lengths.sum()) // capacity)
     where = np.empty(len(lengths), np.int64)
     for b, own in enumerate(bins):
         where[own] = b
     fill = np.bincount(where, lengths, minlength=len(bins)).astype(np.int64)
-    left = len(bins)
-    for source in np.argsort(fill, kind="stable").tolist():
-        while left > least and fill[source] and max_steps > 0:
-            own = np.flatnonzero(where == source)
-            for a in own[np.argsort(-lengths[own], kind="stable")].tolist():
-                if step := _exchange(a, source, where, fill, lengths, capacity):
-                    target, back = step
-                    moved = lengths[a] - lengths[back].sum()
-                    where[a], where[back] = target, source
-                    fill[target] += moved
-                    fill[source] -= moved
-                    max_steps -= 1
-                    break
-            else:
-                break
-        left -= fill[source] == 0
+    before, left = len(bins) + 1, len(bins)
+    while least < left < before:
+        before = left
+        for source in np.argsort(fill, kind="stable").tolist():
+            while left > least and fill[source] and _improve(source, where, fill, lengths, capacity):
+                left -= fill[source] == 0
     order = np.argsort(where, kind="stable")
     return [own.tolist() for own in _runs(where[order], order)[1]]
 

@@ -128,24 +128,28 @@ def test_personal_data(spark):
     assert clean == "[PHONE] and [IBAN]; GB83 WEST 1234 5698 7654 32"
 
 
-def test_text_scores(docs):
+@pytest.mark.parametrize(("order", "size"), [(1, 1 << 24), (2, 1 << 10), (3, 1 << 10), (3, 1 << 24), (4, 1 << 12)])
+def test_text_scores(docs, order, size):
+    """``size`` makes one block of texts or many."""
     training = {i for i in range(len(TEXTS)) if i % 5}
     tokens = [[*words(lower(t)), None] for t in TEXTS]
-    one, two = Counter(), Counter()
-    for i in training:
-        one.update(tokens[i])
-        two.update(zip(tokens[i], tokens[i][1:], strict=False))
-    total, m = one.total(), 50.0
-    for size in (1 << 10, 1 << 24):  # many blocks, and one
-        scored = language_model.score_texts(docs.withColumn("training", F.col("doc_id") % 5 != 0), m, size).collect()
-        assert len(scored) == len(TEXTS)
-        for r in scored:
-            own = tokens[r.doc_id]
-            p = [(one[w] + 1) / (total + len(one) + 1) for w in own]
-            pairs = zip(own, own[1:], p[1:], strict=False)
-            want = math.log10(p[0]) + sum(math.log10((two[a, b] + m * q) / (one[a] + m)) for a, b, q in pairs)
-            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(one[w] > 0 for w in own), total)
-            assert r.base_score == pytest.approx(sum(map(math.log10, p))) and r.score == pytest.approx(want)
+    seen = Counter(tuple(tokens[i][j : j + n]) for i in training for n in range(1, order + 1) for j in range(len(tokens[i]) - n + 1))
+    total = sum(len(tokens[i]) for i in training)
+    distinct, m = sum(len(g) == 1 for g in seen), 50.0
+
+    def share(gram):
+        if len(gram) == 1:
+            return (seen[gram] + 1) / (total + distinct + 1)
+        return (seen[gram] + m * share(gram[1:])) / (seen[gram[:-1]] + m)
+
+    scored = language_model.score_texts(docs.withColumn("training", F.col("doc_id") % 5 != 0), order, m, size).collect()
+    assert len(scored) == len(TEXTS)
+    for r in scored:
+        own = tokens[r.doc_id]
+        grams = [tuple(own[max(0, i - order + 1) : i + 1]) for i in range(len(own))]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(seen[w,] > 0 for w in own), total)
+        assert r.base_score == pytest.approx(sum(math.log10(share((w,))) for w in own))
+        assert r.score == pytest.approx(sum(math.log10(share(g)) for g in grams))
 
 
 def test_packing_keeps_every_token(docs):
