@@ -55,27 +55,28 @@ def mix(docs: DataFrame, size: str = "size", seed: int = 7, share: float = 1.5,
     ``docs`` has ``doc_id``, ``source`` and the words per row in column ``size``; all columns stay.
     Adds ``source_size``, ``target`` (see ``source_targets``) and ``finish_times``: an array with the
     virtual finish time of each of the row's copies in the mix, empty if it has none, at most
-    ``max_repeats`` long. The same input gives the same mix.
+    ``max_repeats`` long. Earlier columns of these names are replaced. The same input gives the same mix.
 
     Rows without source form a source of their own. Rows without words have no copies. Repeated rows
     queue up one by one. An empty table gives an empty mix.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
-    queued = docs.withColumns({"mix_order": order, "mix_bucket": F.pmod(order, F.lit(BUCKETS))})
-    per_bucket = stored(queued.groupBy("source", "mix_bucket").agg(F.sum(size).alias("bucket_size")), "mix-sizes")
+    queued = docs.select("doc_id", "source", F.col(size).alias("size"), F.struct(*docs.columns).alias("row"), order.alias("mix_order"), F.pmod(order, F.lit(BUCKETS)).alias("mix_bucket"))
+    per_bucket = stored(queued.groupBy("source", "mix_bucket").agg(F.sum("size").alias("bucket_size")), "mix-sizes")
     targets = source_targets(per_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weights, share, max_repeats)
     earlier = Window.partitionBy("source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.withColumn("words_before", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)))
     plan = _join_by_source(before.drop("bucket_size"), targets).withColumnRenamed("source", "plan_source")
     plan = stored(plan.withColumnRenamed("mix_bucket", "plan_bucket"), "mix-plan")
     same = F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("mix_bucket") == F.col("plan_bucket"))
-    placed = queued.drop("source_size", "target", "words_before", "finish_times").join(plan, same).drop("plan_source", "plan_bucket")
-    within = Window.partitionBy("source", "mix_bucket").orderBy("mix_order", "doc_id", size).rowsBetween(Window.unboundedPreceding, 0)
-    delivered = F.col("words_before") + F.sum(size).over(within)
+    placed = queued.join(plan, same)
+    within = Window.partitionBy("source", "mix_bucket").orderBy("mix_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    delivered = F.col("words_before") + F.sum("size").over(within)
     times = F.array(*[(delivered + i * F.col("source_size")) / F.nullif("target", F.lit(0.0)) for i in range(max_repeats)])
-    timed = placed.withColumn("finish_times", F.when(F.col(size) > 0, times).otherwise(F.array().cast("array<double>")))
-    last = _last_finish(timed.select(F.col(size).alias("size"), F.explode("finish_times").alias("finish")), share * _total(per_bucket))
-    return timed.withColumn("finish_times", F.filter("finish_times", lambda t: t <= last)).drop("mix_order", "mix_bucket", "words_before")
+    timed = placed.withColumn("finish_times", F.when(F.col("size") > 0, times).otherwise(F.array().cast("array<double>")))
+    last = _last_finish(timed.select("size", F.explode("finish_times").alias("finish")), share * _total(per_bucket))
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("source_size", "target", "finish_times")]
+    return timed.select(*kept, "source_size", "target", F.filter("finish_times", lambda t: t <= last).alias("finish_times"))
 
 
 def _join_by_source(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -108,10 +109,11 @@ def _just_below(value: float) -> float:
 
 
 def mixed_copies(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, sorted by finish time."""
-    sized = docs.withColumn("mix_size", word_count(F.col("text")))
-    copies = mix(sized, "mix_size", **options).withColumn("finish_time", F.explode("finish_times"))
-    return copies.orderBy("finish_time").select(*docs.columns)
+    """The mix itself: the rows of ``docs``, each as often as it is taken, sorted by finish time. All columns
+    stay as they are, whatever their names; texts without words aren't in the mix."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("own"))
+    copies = mix(sized, **options).select("own", F.explode("finish_times").alias("finish_time"))
+    return copies.orderBy("finish_time").select(*[F.col(f"own.`{c}`") for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,6 +168,14 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(ordered, begun, step, rest)).otherwise(text)
 
 
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with all personal data in ``text`` replaced. Other columns stay as they are, whatever their
+    names; null and empty texts stay too."""
+    found = find_personal_data(docs.select("text", F.struct(*docs.columns).alias("row")))
+    clean = redact(F.col("text"), F.col("spans")).alias("text")
+    return found.select(*[clean if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

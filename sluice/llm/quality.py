@@ -5,8 +5,9 @@ The references are learned from the corpus itself: per language, how often each
 occurs, and how often each of the language's most common words. A text is compared with every
 reference by Jensen-Shannon distance (0 for equal distributions, 1 for disjoint ones) and judged by
 the closest. Short texts give unreliable histograms, so each comparison has a minimum length, below
-which it doesn't count against the text. Nor does it where no language with a reference is written in
-the text's alphabet.
+which it doesn't count against the text. Nor does it where no reference is of the text's own kind: for
+characters, one written in its alphabet; for common words, one that uses its letters as often. So texts in
+a language without reference aren't held against the words of another.
 """
 
 from __future__ import annotations
@@ -66,35 +67,45 @@ def _class_table() -> np.ndarray:
 _CLASS_OF = _class_table()
 _STARTS = _CLASS_OF.sum(axis=1)
 _ALPHABET_OF = np.array([[byte in own for own in _ALPHABETS.values()] for byte in range(256)], np.int64)
-_COUNTED = np.hstack([_CLASS_OF, _ALPHABET_OF])
 
 
 def _bytes_in(text: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(text, np.uint8), minlength=256)
 
 
+def _letters(seen: np.ndarray) -> np.ndarray:
+    """The distribution of letters in texts with these bytes: A to Z whatever their case, and the bytes of
+    all other characters."""
+    seen = np.asarray(seen, float)
+    found = np.concatenate([seen[..., 65:91] + seen[..., 97:123], seen[..., 128:]], axis=-1)
+    return found / np.maximum(found.sum(axis=-1, keepdims=True), 1)
+
+
 @dataclass(frozen=True)
 class Rules:
     """Limits of the rules. Distances are those to the closest language; ``max_both`` is the limit of
-    their sum, for texts that are somewhat odd in both."""
+    their sum, for texts that are somewhat odd in both. Only languages whose letters are at most
+    ``max_letter_distance`` from the text's are compared by common words."""
 
     min_words: int = 50
     max_repeated_percent: int = 50
     max_class_distance: float = 0.25
     min_chars_for_classes: int = 200
     max_word_distance: float = 0.45
+    max_letter_distance: float = 0.2
     max_both: float = 0.55
     min_words_for_common: int = 100
 
 
 @dataclass(frozen=True)
 class References:
-    """Per language: shares of the character classes (rows of ``classes``), whether it is written in
-    each alphabet (rows of ``alphabets``), the numbers in ``words`` of its own common words (rows of
+    """Per language: shares of the character classes (rows of ``classes``) and letters (rows of
+    ``letters``), whether it is written in each alphabet (rows of ``alphabets``), the numbers in ``words`` of its own common words (rows of
     ``common``), and their shares plus that of all other words (rows of ``shares``)."""
 
     languages: list[str]
     classes: np.ndarray
+    letters: np.ndarray
     alphabets: np.ndarray
     words: dict[bytes, int]
     common: np.ndarray
@@ -115,13 +126,13 @@ def learn_references(docs: DataFrame, common_words: int = 100) -> References:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
-        classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_COUNTED.shape[1], np.int64))
+        classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(256, np.int64))
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, counts in words.items():
-                keys = [*counts, b"", *(str(i).encode() for i in range(_COUNTED.shape[1]))]
+                keys = [*counts, b"", *(str(i).encode() for i in range(256))]
                 n = np.r_[np.fromiter(counts.values(), np.int64, len(counts)), counts.total(), classes[lang]]
-                kinds = np.repeat(["word", "total", "class"], [len(counts), 1, _COUNTED.shape[1]])
+                kinds = np.repeat(["word", "total", "class"], [len(counts), 1, 256])
                 columns = [pa.array(np.repeat(lang, len(n)), pa.string()), pa.array(kinds, pa.string()), pa.array(keys, pa.binary()).cast(pa.string()), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "kind", "key", "n"])
             words.clear()
@@ -130,7 +141,7 @@ def learn_references(docs: DataFrame, common_words: int = 100) -> References:
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
                 words[lang].update(text.lower().split())
-                classes[lang] += _bytes_in(text) @ _COUNTED
+                classes[lang] += _bytes_in(text)
                 if len(words[lang]) > _FLUSH_AT:
                     yield from flush()
         yield from flush()
@@ -146,7 +157,7 @@ def learn_references(docs: DataFrame, common_words: int = 100) -> References:
     )
     rows = per_lang.where("total > 0").orderBy("lang").collect()
     column = {w: i for i, w in enumerate(sorted({c.key.encode() for r in rows for c in r.counts if c.kind == "word"}))}
-    counted, shares = np.zeros((len(rows), _COUNTED.shape[1])), np.zeros((len(rows), common_words + 1))
+    counted, shares = np.zeros((len(rows), 256)), np.zeros((len(rows), common_words + 1))
     common = np.full((len(rows), common_words), len(column))  # the number after the last word stands for none
     for i, row in enumerate(rows):
         own = [c for c in row.counts if c.kind == "word"]
@@ -156,9 +167,10 @@ def learn_references(docs: DataFrame, common_words: int = 100) -> References:
             if c.kind == "class":
                 counted[i, int(c.key)] = c.n
     shares[:, -1] = 1 - shares.sum(axis=1)
-    classes, letters = np.hsplit(counted, [len(CLASSES)])
-    alphabets = (letters > 0) & (letters >= _LEAST_IN_ALPHABET * letters.sum(axis=1, keepdims=True))
-    return References([r.lang for r in rows], classes / np.maximum(classes.sum(axis=1, keepdims=True), 1), alphabets, column, common, shares)
+    classes, written = counted @ _CLASS_OF, counted @ _ALPHABET_OF
+    classes = classes / np.maximum(classes.sum(axis=1, keepdims=True), 1)
+    alphabets = (written > 0) & (written >= _LEAST_IN_ALPHABET * written.sum(axis=1, keepdims=True))
+    return References([r.lang for r in rows], classes, _letters(counted), alphabets, column, common, shares)
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -195,13 +207,16 @@ def judge(text: bytes, refs: References, rules: Rules) -> tuple:
     fit = refs.fit(seen)
     if fit and n_chars >= max(1, rules.min_chars_for_classes):
         class_distance = float(jensen_shannon(seen @ _CLASS_OF / n_chars, refs.classes).min())
+    alike = np.array([], bool)
     if fit and n_words >= max(1, rules.min_words_for_common):
+        alike = jensen_shannon(_letters(seen), refs.letters) <= rules.max_letter_distance
+    if alike.any():
         common = Counter(filter(refs.words.__contains__, text.lower().split()))
         share = np.zeros(len(refs.words) + 1)
         for word, n in common.items():
             share[refs.words[word]] = n / n_words
-        own = share[refs.common]
-        word_distance = float(jensen_shannon(np.c_[own, np.clip(1 - own.sum(axis=1), 0, 1)], refs.shares).min())
+        own = share[refs.common[alike]]
+        word_distance = float(jensen_shannon(np.c_[own, np.clip(1 - own.sum(axis=1), 0, 1)], refs.shares[alike]).min())
     odd = (class_distance or 0) > rules.max_class_distance or (word_distance or 0) > rules.max_word_distance
     if class_distance is not None and word_distance is not None:
         odd = odd or class_distance + word_distance > rules.max_both
@@ -219,8 +234,7 @@ def quality_report(docs: DataFrame, refs: References, rules: Rules = Rules()) ->
     Counts of words, of code points in words, of symbols, of lines equal to an earlier line and of
     words in repeated three-word windows; ``base_failed`` if the text is too short or too
     repetitive; the distances to the closest language, null where the text is too short for them
-    or no language has its alphabet;
-    ``kept``, the verdict. A null or empty text has no words and isn't kept; repeated rows are
+    or no reference is of its kind; ``kept``, the verdict. A null or empty text has no words and isn't kept; repeated rows are
     judged alike; without references the distances are null.
     """
     names = [c.split()[0] for c in _REPORT.split(", ")]

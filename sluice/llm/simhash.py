@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.components import connected_components
@@ -49,16 +49,21 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Columns ``doc_id`` and ``fingerprint`` (a long with the 64 bits); null texts count as empty."""
+    """Columns ``doc_id``, ``text_hash`` and ``fingerprint`` (a long with the 64 bits); null texts count as
+    empty."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             found = np.array([fingerprint(t or b"", shingle_words) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found)], ["doc_id", "text_hash", "fingerprint"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(run, "doc_id long, fingerprint long")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash(docs).alias("text_hash"))
+    return docs.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
+
+
+def _text_hash(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["text"].cast("string"))
 
 
 def covering_masks(distance: int) -> list[int]:
@@ -117,25 +122,32 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     share a group. A row without ``doc_id`` links others but never names a group; if a group has no
     ``doc_id`` at all, its ``component_id`` is null. An empty table gives an empty result.
     """
+    return _grouped(docs, shingle_words, distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """``fingerprints`` with the ``component`` (a fingerprint) and ``component_id`` of each."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     group_of = connected_components(links(distinct, distance)).withColumnRenamed("node", "fingerprint")
     linked = distinct.join(group_of, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     linked = stored(linked, "fingerprint-groups")
     names = stored(linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "group-names")
-    named = stored(linked.join(names, "component").select("fingerprint", "component_id"), "named-fingerprints")
-    return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    named = stored(linked.join(names, "component").select("fingerprint", "component", "component_id"), "named-fingerprints")
+    return prints.join(named, "fingerprint")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` that give their near-duplicate group its id, one row for each id. Rows
-    without ``doc_id`` can't be told apart and all stay."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, distance)
-    first = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    kept = docs.join(stored(first, "group-ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id IS NULL"))
+    """One row of ``docs`` for each near-duplicate group: of its rows with the smallest ``doc_id`` one with
+    the smallest hash of its text, so rows of different groups may share a ``doc_id``. All columns stay.
+    Rows without ``doc_id`` can't be told apart and all stay. An empty table stays empty."""
+    members = _grouped(docs, shingle_words, distance).where("doc_id IS NOT NULL")
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    first = stored(first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_text")), "group-firsts")
+    kept = docs.join(first, (docs["doc_id"] == first["kept_id"]) & (_text_hash(docs) == first["kept_text"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id IS NULL"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

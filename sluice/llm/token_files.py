@@ -9,6 +9,7 @@ blocks' last ends, one number a block, tells where it began.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,9 +22,14 @@ from sluice.session import stored
 from sluice.sources.files import list_landed_files
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Arrow's file systems name it; it has one name for all of Hadoop's S3 connectors."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
 def document_tokens(spark: SparkSession, pattern: str, end_id: int, dtype: str = "<u2", block_tokens: int = 1 << 22) -> DataFrame:
-    """One row per document of the files that match ``pattern``, a glob on storage that all executors
-    can open.
+    """One row per document of the files that match ``pattern``, a glob on local, HDFS, S3 or
+    other storage that Spark lists and Arrow opens.
 
     Returns ``file`` (its path), ``document`` (its number in the file, from 0), ``start`` (tokens of
     the file before it), ``n_tokens`` (without the end id) and ``ended``: false if the file stops
@@ -42,7 +48,7 @@ def document_tokens(spark: SparkSession, pattern: str, end_id: int, dtype: str =
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(row["file"])
+                store, path = fs.FileSystem.from_uri(arrow_uri(row["file"]))
                 count = min(block_tokens, row["file_tokens"] - row["first"])
                 with store.open_input_file(path) as file:
                     file.seek(row["first"] * width)
