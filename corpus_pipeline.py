@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept and is stored before the next one starts,
 so a lost executor or a stopped run costs one stage at most.
+
+Documents have ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; further columns, whatever their
+names, stay up to the last stage. Null and empty texts fail the quality rules. Repeated rows are
+near-duplicates of each other. A null ``lang`` or ``source`` counts as a language or source that isn't
+known. No documents give no sequences.
 """
 
 from __future__ import annotations
@@ -26,9 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count their characters again."""
-    found = personal_data.find_personal_data(docs)
-    clean = found.withColumn("text", personal_data.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = personal_data.redact_documents(docs)
+    return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
