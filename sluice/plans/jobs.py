@@ -28,8 +28,9 @@ from sluice.plans import schema as S
 from sluice.session import fresh_dir
 from sluice.sinks.jdbc import Warehouse, replace_jdbc_table
 from sluice.sinks.parquet import replace_parquet
-from sluice.sources.delimited import SOURCE_FILE, DelimitedDialect, known_headers, scan_delimited
+from sluice.sources.delimited import SOURCE_FILE, DelimitedDialect, scan_delimited
 from sluice.sources.files import LandedFile, delete_own, list_landed_files, path_exists, qualify
+from sluice.sources.layouts import FileLayout, file_layouts
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,14 @@ def landed_files(spark: SparkSession, root: str, dataset: str) -> list[LandedFil
     return list_landed_files(spark, f"{qualify(spark, root)}/{S.RAW_PATTERNS[dataset]}")
 
 
+def dataset_layouts(spark: SparkSession, root: str, dataset: str, files: list[LandedFile]) -> dict[str, FileLayout]:
+    """Layouts of a dataset's files, kept beside the trusted tables, so that each file is opened for it
+    once."""
+    dialect = DIALECTS[dataset]
+    store = f"{qualify(spark, root)}/{S.ZONE_TRUSTED}/_layouts/{dataset}"
+    return file_layouts(spark, files, dialect.encoding, dialect.quote, store)
+
+
 def scan_dataset(
     spark: SparkSession,
     root: str,
@@ -76,8 +85,8 @@ def scan_dataset(
     nonempty = [f.path for f in files if f.size > 0]
     if not nonempty:
         raise NoFilesFound(f"every {dataset} file under {root} is empty")
-    headers = known_headers(spark, files, DIALECTS[dataset])
-    return scan_delimited(spark, nonempty, DIALECTS[dataset], root=qroot, with_line_no=with_line_no, headers=headers)
+    layouts = dataset_layouts(spark, root, dataset, files)
+    return scan_delimited(spark, nonempty, DIALECTS[dataset], root=qroot, with_line_no=with_line_no, layouts=layouts)
 
 
 def _with_columns(df: DataFrame, required: list[str], dtype: str = "string") -> DataFrame:

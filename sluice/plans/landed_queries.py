@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.text import null_tokens_to_null
+from sluice.functions.text import NULL_TOKENS, null_tokens_to_null
 from sluice.plans import jobs
 from sluice.plans import schema as S
 from sluice.plans.complaint_facts import quarter_of
+from sluice.plans.type_inference import infer_types, with_types
 from sluice.session import fresh_dir, stored
 from sluice.sinks.bulk_csv import read_bulk_csv, write_bulk_csv
 from sluice.sinks.jdbc import Warehouse, read_jdbc_table, replace_jdbc_table
@@ -56,6 +58,26 @@ def scan_lenient_types(spark: SparkSession, root: str) -> DataFrame:
     return jobs.type_employers(scan_pipe_csv(spark, root)).select(*EMPLOYER_TEXT)
 
 
+def scan_inferred_types(spark: SparkSession, root: str, dataset: str, out: str | None = None) -> DataFrame:
+    """Find a dataset's column types from all its landed records, write the records with these types to
+    ``typed-data/<dataset>`` under ``out`` (by default ``root``) and return the types (see ``infer_types``). A
+    dataset without files has no columns, and nothing is written for it."""
+    tokens = NULL_TOKENS if dataset == S.COMPLAINTS else ()
+    records = jobs.scan_dataset(spark, root, dataset)
+    if records is None:
+        return infer_types(spark.createDataFrame([], f"{SOURCE_FILE} string"))
+    found = stored(infer_types(records, tokens), "types")
+    types = {r.column_name: r.type for r in found.collect()}  # one row for each column
+    replace_parquet(with_types(records, types, tokens), f"{(out or root).rstrip('/')}/typed-data/{dataset}")
+    return found
+
+
+def landed_type_inference(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``scan_inferred_types`` for all three datasets."""
+    found = [scan_inferred_types(spark, root, d, out).select(F.lit(d).alias("dataset"), "*") for d in (S.BANKS, S.EMPLOYERS, S.COMPLAINTS)]
+    return reduce(DataFrame.unionByName, found)
+
+
 def union_files_by_header(spark: SparkSession, root: str) -> DataFrame:
     """Every complaint record as decoded text, each file bound by its own header."""
     return _text_scan(spark, root, S.COMPLAINTS, COMPLAINT_TEXT)

@@ -11,15 +11,14 @@ every file is bound by its own header instead:
    name, so a column a file lacks is NULL for its rows.
 
 The plan grows with the number of distinct layouts, not with the number of files. Quoted
-separators, doubled quotes and quoted line breaks are honoured (``multi_line=True`` reads each
-file whole in one task; files are the unit of work and stay bounded in size).
+separators, doubled quotes and quoted line breaks are honoured. A file with quoted line breaks is read
+whole by one task. Large files without any are read in parts by many; ``sluice.sources.layouts`` tells
+which those are.
 """
 
 from __future__ import annotations
 
 import logging
-import threading
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.headers import check_names, header_names
-from sluice.sources.files import LandedFile, file_size, first_line, source_path
+from sluice.session import stored
+from sluice.sources.files import file_size, source_path
+from sluice.sources.layouts import FileLayout, read_header_lines
 
 log = logging.getLogger(__name__)
 
@@ -43,36 +44,6 @@ class DelimitedDialect:
     separator: str
     encoding: str = "UTF-8"
     quote: str = '"'
-    multi_line: bool = True
-
-
-# Header lines already read, keyed by (path, size, modification time, encoding): a landed file
-# that keeps its size and time keeps its header, so repeated scans skip the header pass.
-_HEADERS: dict[tuple[str, int, int, str], str] = {}
-_HEADERS_LOCK = threading.Lock()
-
-
-def known_headers(spark: SparkSession, files: list[LandedFile], dialect: DelimitedDialect) -> dict[str, str]:
-    """Header line of every non-empty file in ``files``, reading only those not seen before."""
-    keys = {f.path: (f.path, f.size, f.modified_ms, dialect.encoding) for f in files if f.size > 0}
-    with _HEADERS_LOCK:
-        missing = [p for p, k in keys.items() if k not in _HEADERS]
-    if missing:
-        fresh = read_header_lines(spark, missing, dialect)
-        with _HEADERS_LOCK:
-            for path, header in fresh.items():
-                if path in keys:
-                    _HEADERS[keys[path]] = header
-    with _HEADERS_LOCK:
-        return {p: _HEADERS[k] for p, k in keys.items() if k in _HEADERS}
-
-
-def read_header_lines(spark: SparkSession, paths: list[str], dialect: DelimitedDialect) -> dict[str, str]:
-    """The first line with text of every file that has one, by path. Only the start of each file is
-    read, so the cost grows with the number of files and not with their size."""
-    with ThreadPoolExecutor(max_workers=32) as pool:
-        lines = pool.map(lambda path: first_line(spark, path, dialect.encoding), paths)
-        return {path: line for path, line in zip(paths, lines) if line is not None}
 
 
 def _quote_name(name: str) -> str:
@@ -89,7 +60,7 @@ def _group_scan(
     names: list[str],
     dialect: DelimitedDialect,
     root: str | None,
-    with_line_no: bool,
+    by_line: bool,
 ) -> DataFrame:
     schema = ", ".join([f"_f{i} string" for i in range(len(names))] + [f"{_EXTRA} string"])
     options = {
@@ -98,7 +69,7 @@ def _group_scan(
         "encoding": dialect.encoding,
         "quote": dialect.quote,
         "escape": dialect.quote,
-        "multiLine": dialect.multi_line,
+        "multiLine": not by_line,
         "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -118,16 +89,27 @@ def _group_scan(
         f"CASE WHEN {_EXTRA} IS NULL THEN _f0 ELSE raise_error(concat("
         f"'record with more fields than its header in ', _path)) END"
     )
-    exprs = [f"{source} AS {SOURCE_FILE}"]
-    if with_line_no:
-        exprs += ["_path AS _qualified", "_start AS _block", "monotonically_increasing_id() AS _seq"]
+    exprs = [f"{source} AS {SOURCE_FILE}", "_start"]
     exprs += [f"{first if i == 0 else f'_f{i}'} AS {_quote_name(name)}" for i, name in enumerate(names)]
-    df = raw.selectExpr(*exprs)
-    if with_line_no:
-        order = Window.partitionBy("_qualified").orderBy("_block", "_seq")
-        df = df.withColumn(LINE_NO, F.row_number().over(order).cast("long")).drop("_qualified", "_block", "_seq")
-        df = df.select(SOURCE_FILE, LINE_NO, *names)
-    return df
+    return raw.selectExpr(*exprs)
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Replace ``_start``, where the record's part of its file begins, by ``LINE_NO``, the record's number in
+    the file.
+
+    The records are stored with a running number first, so that numbers and counts come from the same
+    reading. Only the counts of records per file and part are then sorted; each record adds the count of the
+    parts before its own.
+    """
+    placed = stored(records.withColumn("_seq", F.monotonically_increasing_id()), "records")
+    parts = placed.groupBy(SOURCE_FILE, "_start").agg(F.min("_seq").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(SOURCE_FILE).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    shifts = parts.select(F.col(SOURCE_FILE).alias("_file"), F.col("_start").alias("_from"), before.alias("_shift"))
+    same = (F.col(SOURCE_FILE) == F.col("_file")) & (F.col("_start") == F.col("_from"))
+    names = [_quote_name(c) for c in records.columns if c not in (SOURCE_FILE, "_start")]
+    return placed.join(shifts, same).select(SOURCE_FILE, (F.col("_seq") + F.col("_shift")).alias(LINE_NO), *names)
 
 
 def scan_delimited(
@@ -137,34 +119,36 @@ def scan_delimited(
     *,
     root: str | None = None,
     with_line_no: bool = False,
-    headers: dict[str, str] | None = None,
+    layouts: dict[str, FileLayout] | None = None,
 ) -> DataFrame | None:
     """Read ``paths`` (qualified URIs) binding each file's columns by its own normalized header.
 
     Returns every data record with ``SOURCE_FILE`` (relative to ``root`` when given) and, on
     request, ``LINE_NO`` (1-based record number in the file). All columns are strings; an empty
     field is NULL. Zero-byte files contribute nothing; header-only files add their columns and
-    no rows. Returns None when no file has a header. ``headers`` (path -> header line) skips the
-    header pass when the caller already knows them.
+    no rows. Returns None when no file has a header. ``layouts`` (by path) spares finding them again when
+    the caller already knows them; without them every file is read whole.
     """
     if not paths:
         return None
-    if headers is None:
-        headers = read_header_lines(spark, paths, dialect)
-    layouts: dict[tuple[str, ...], list[str]] = {}
+    if layouts is None:
+        headers = read_header_lines(spark, paths, dialect.encoding)
+        layouts = {path: FileLayout(header) for path, header in headers.items()}
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
     for path in paths:
-        header = headers.get(path)
-        if header is None:
+        layout = layouts.get(path)
+        if layout is None:
             if file_size(spark, path):
                 raise ValueError(f"no header found for {path}")
             continue
-        names = header_names(header, dialect.separator)
+        names = header_names(layout.header, dialect.separator)
         check_names(names, path)
-        layouts.setdefault(tuple(names), []).append(path)
-    if not layouts:
+        groups.setdefault((tuple(names), bool(layout.by_line)), []).append(path)
+    if not groups:
         return None
     parts = [
-        _group_scan(spark, group, list(names), dialect, root, with_line_no)
-        for names, group in sorted(layouts.items(), key=lambda kv: kv[1][0])
+        _group_scan(spark, group, list(names), dialect, root, by_line)
+        for (names, by_line), group in sorted(groups.items(), key=lambda kv: kv[1][0])
     ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return _numbered(records) if with_line_no else records.drop("_start")

@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from sluice.sources.delimited import DelimitedDialect, read_header_lines, scan_delimited
+from sluice.sources import layouts
+from sluice.sources.delimited import DelimitedDialect, scan_delimited
 from sluice.sources.files import list_landed_files, qualify
 
 SEMI = DelimitedDialect(separator=";", encoding="ISO-8859-1")
@@ -75,4 +76,46 @@ def test_only_the_start_of_a_file_is_read_for_its_header(spark, scratch):
     with open(path, "wb") as fh:
         fh.write("\ufeffAno;Nome\r\n".encode())
         fh.truncate(1 << 40)  # a terabyte of nothing, which takes no space
-    assert read_header_lines(spark, [path], DelimitedDialect(";")) == {path: "Ano;Nome"}
+    assert layouts.read_header_lines(spark, [path], "UTF-8") == {path: "Ano;Nome"}
+
+
+@pytest.fixture
+def small_splits(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 4096)
+    yield
+    spark.conf.set(key, before)
+
+
+def test_large_files_are_read_in_parts(spark, scratch, small_splits):
+    # Made-up records; the second file has one quoted line break, the third a record without any value.
+    plain = "".join(f'{i};"Banco {i}; ""Ação""";\n' for i in range(900))
+    _write(scratch, "a.csv", f"Id;Nome;\n{plain}")
+    _write(scratch, "b.csv", f'Nome;Id\n{"".join(f"B;{i}{chr(10)}" for i in range(2000))}"two\nlines";2000\n')
+    _write(scratch, "c.csv", "Id\tNome\n" + "1\tC\n" * 2000 + "\t\n")
+    files = list_landed_files(spark, f"{qualify(spark, scratch)}/*.csv")
+    found = layouts.file_layouts(spark, files, "ISO-8859-1", '"')
+    assert {p[-5:]: x.by_line for p, x in found.items()} == {"a.csv": True, "b.csv": False, "c.csv": False}
+    paths = [f.path for f in files[:2]]
+    whole, parts = (scan_delimited(spark, paths, SEMI, with_line_no=True, layouts=x) for x in (None, found))
+    assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0 and whole.count() == 900 + 2001
+    assert [r.ID for r in parts.where("SOURCE_FILE LIKE '%a.csv'").orderBy("LINE_NO").collect()] == [str(i) for i in range(900)]
+    one = scan_delimited(spark, paths[:1], SEMI, layouts=found)
+    assert one.rdd.getNumPartitions() > 4 and one.selectExpr("spark_partition_id() AS p").distinct().count() > 4
+
+
+def test_layouts_are_found_once(spark, scratch, monkeypatch):
+    _write(scratch, "a.csv", "A;B\n1;2\n")
+    store = f"{scratch}/layouts"
+
+    def find():
+        layouts._KNOWN.clear()  # as in a new process
+        return layouts.file_layouts(spark, list_landed_files(spark, f"{qualify(spark, scratch)}/*.csv"), "UTF-8", '"', store)
+
+    first, opened = find(), []
+    monkeypatch.setattr(layouts, "first_line", lambda spark, path, encoding: opened.append(path) or "C;D")
+    assert find() == first and not opened
+    _write(scratch, "b.csv", "C;D\n1;2\n")
+    assert len(find()) == 2 and [p[-5:] for p in opened] == ["b.csv"]
+    assert len(find()) == 2 and len(opened) == 1
