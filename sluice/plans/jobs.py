@@ -94,11 +94,16 @@ def _with_columns(df: DataFrame, required: list[str], dtype: str = "string") ->
     return df.select("*", *[F.lit(None).cast(dtype).alias(c) for c in missing]) if missing else df
 
 
-def clean_banks(raw: DataFrame) -> DataFrame:
-    """Trusted banks from a header-bound bank scan: CNPJ zero-filled, whole-row distinct."""
-    df = _with_columns(raw.drop(SOURCE_FILE, "LINE_NO"), S.BANK_COLUMNS)
-    extras = [c for c in df.columns if c not in S.BANK_COLUMNS]
-    return df.select(*S.BANK_COLUMNS, *extras).withColumn("CNPJ", zero_fill("CNPJ")).distinct()
+def clean_banks(raw: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trusted banks from a header-bound bank scan: CNPJ zero-filled, whole-row distinct. ``keep`` names scan
+    columns (SOURCE_FILE, LINE_NO) to carry through in front."""
+    df = _with_columns(raw.drop(*_not_kept(keep)), S.BANK_COLUMNS)
+    extras = [c for c in df.columns if c not in (*keep, *S.BANK_COLUMNS)]
+    return df.select(*keep, *S.BANK_COLUMNS, *extras).withColumn("CNPJ", zero_fill("CNPJ")).distinct()
+
+
+def _not_kept(keep: tuple[str, ...]) -> list[str]:
+    return [c for c in (SOURCE_FILE, "LINE_NO") if c not in keep]
 
 
 def type_employers(raw: DataFrame) -> DataFrame:
@@ -114,9 +119,9 @@ def type_employers(raw: DataFrame) -> DataFrame:
     return df.select(*front, *typed, *extras)
 
 
-def clean_employers(raw: DataFrame) -> DataFrame:
-    """Trusted employers: typed values, CNPJ zero-filled, whole-row distinct."""
-    typed = type_employers(raw.drop(SOURCE_FILE, "LINE_NO"))
+def clean_employers(raw: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trusted employers: typed values, CNPJ zero-filled, whole-row distinct. ``keep`` as in ``clean_banks``."""
+    typed = type_employers(raw.drop(*_not_kept(keep)))
     return typed.withColumn("CNPJ", zero_fill("CNPJ")).distinct()
 
 
@@ -124,8 +129,7 @@ def clean_complaints(raw: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame
     """Trusted complaints: missing-value tokens to NULL in every column, the guarded join key
     and parsed customer counts. Duplicates and re-delivered records are kept. ``keep`` names
     scan columns (SOURCE_FILE, LINE_NO) to carry through in front."""
-    drop = [c for c in (SOURCE_FILE, "LINE_NO") if c not in keep]
-    df = _with_columns(raw.drop(*drop), S.COMPLAINT_COLUMNS)
+    df = _with_columns(raw.drop(*_not_kept(keep)), S.COMPLAINT_COLUMNS)
     extras = sorted((c for c in df.columns if c not in S.COMPLAINT_COLUMNS + list(keep)), key=_unnamed_order)
     cols = [F.col(c) for c in keep]
     for name in S.COMPLAINT_COLUMNS + extras:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.text import NULL_TOKENS, null_tokens_to_null
-from sluice.plans import jobs
+from sluice.plans import jobs, regression
 from sluice.plans import schema as S
 from sluice.plans.complaint_facts import quarter_of
 from sluice.plans.type_inference import infer_types, with_types
@@ -310,18 +310,29 @@ def _count(name: str):
     return parse_count(F.col(name), name)
 
 
+def _complaint_index(complaints: DataFrame) -> DataFrame:
+    """Upheld complaints per million customers (``idx``) of each ``cnpj`` with customers."""
+    facts = complaints.where(F.col("CNPJ_IF").isNotNull()).groupBy(F.col("CNPJ_IF").alias("cnpj")).agg(
+        F.sum(_count("QUANTIDADE_DE_RECLAMACOES_REGULADAS_PROCEDENTES")).alias("upheld"),
+        F.sum("QUANTIDADE_TOTAL_DE_CLIENTES_CCS_E_SCR").alias("customers"),
+    )
+    index = F.col("upheld") / F.col("customers") * F.lit(1000000.0)
+    return facts.where(F.col("customers") > 0).select("cnpj", index.alias("idx"))
+
+
+def complaint_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which aspects of employee satisfaction go with fewer upheld complaints, the others held equal."""
+    banks, employers, complaints = _zone(spark, root)
+    return regression.complaint_drivers(jobs.matched_rows(banks, employers), _complaint_index(complaints).dropna())
+
+
 def rating_vs_complaint_index(spark: SparkSession, root: str) -> DataFrame:
     """Per segment, the Pearson correlation between banks' overall employer rating and their
     upheld complaints per million customers."""
     banks, employers, complaints = _zone(spark, root)
     matched = jobs.matched_rows(banks, employers).where(F.col("CNPJ").isNotNull())
     per_bank = matched.groupBy(F.col("CNPJ").alias("cnpj")).agg(F.avg("GERAL").alias("rating"), F.min("SEGMENTO").alias("segment"))
-    facts = complaints.where(F.col("CNPJ_IF").isNotNull()).groupBy(F.col("CNPJ_IF").alias("cnpj")).agg(
-        F.sum(_count("QUANTIDADE_DE_RECLAMACOES_REGULADAS_PROCEDENTES")).alias("upheld"),
-        F.sum("QUANTIDADE_TOTAL_DE_CLIENTES_CCS_E_SCR").alias("customers"),
-    )
-    joined = per_bank.join(facts, "cnpj").where(F.col("rating").isNotNull() & (F.col("customers") > 0))
-    scored = joined.withColumn("idx", F.col("upheld") / F.col("customers") * F.lit(1000000.0))
+    scored = per_bank.join(_complaint_index(complaints), "cnpj").where(F.col("rating").isNotNull())
     defined = (F.count(F.lit(1)) >= 2) & (F.var_pop("rating") > 0) & (F.var_pop("idx") > 0)
     return scored.groupBy("segment").agg(
         F.count(F.lit(1)).alias("n_banks"), F.when(defined, F.corr("rating", "idx")).alias("pearson")
