@@ -63,6 +63,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(hpath).getLen())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in a folder."""
+    fs, hpath = hadoop_fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def first_line(spark: SparkSession, path: str, encoding: str) -> str | None:
     """The first line of a text file that is not blank, without its line end or byte order mark."""
     fs, hpath = hadoop_fs(spark, path)
