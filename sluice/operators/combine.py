@@ -1,4 +1,4 @@
-"""Combining tables: a type-checked diagonal union, matching on alternative key sets, and a
+"""Combining tables: a diagonal union that reconciles types, matching on alternative key sets, and a
 skew-tolerant left fan-out of a large fact table."""
 
 from __future__ import annotations
@@ -7,19 +7,47 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+_WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_NUMBERS = (*_WHOLE, T.FloatType, T.DoubleType)
+
+
+def common_type(types: list[T.DataType]) -> str | None:
+    """The type that holds all values of ``types`` as they are, or None if there is none. Numbers beside text
+    become text and never the other way round, so ``'007'`` stays ``'007'``."""
+    kinds = [t for t in types if not isinstance(t, T.NullType)]
+    if len({t.simpleString() for t in kinds}) <= 1:
+        return kinds[0].simpleString() if kinds else "string"
+    if all(isinstance(t, _WHOLE) for t in kinds):
+        return "bigint"
+    if all(isinstance(t, _NUMBERS) for t in kinds):
+        return "double"
+    if all(isinstance(t, (T.StringType, *_NUMBERS)) for t in kinds):
+        return "string"
+    if all(isinstance(t, (T.DateType, T.TimestampType)) for t in kinds):
+        return "timestamp"
+    return None
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column a frame lacks is NULL there. A column that two
-    frames hold with different types is an error rather than a silent coercion."""
-    types: dict[str, str] = {}
+    """Stack frames by column name, ignoring case; a column that a frame lacks is NULL there. A column whose
+    type differs between frames gets their common one (see ``common_type``). If any has none, the error
+    names them all."""
+    fields: dict[str, list[T.StructField]] = {}
     for frame in frames:
         for field in frame.schema.fields:
-            key = field.name.lower()
-            seen = types.setdefault(key, field.dataType.simpleString())
-            if seen != field.dataType.simpleString():
-                raise TypeError(f"column {field.name} is {seen} in one input and {field.dataType.simpleString()} in another")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+            fields.setdefault(field.name.lower(), []).append(field)
+    types = {name: common_type([f.dataType for f in own]) for name, own in fields.items()}
+    apart = [f"{own[0].name} ({', '.join(sorted({f.dataType.simpleString() for f in own}))})" for name, own in fields.items() if types[name] is None]
+    if apart:
+        raise TypeError(f"columns without a common type: {'; '.join(apart)}")
+
+    def cast(frame: DataFrame) -> DataFrame:
+        return frame.select(*[F.col(f"`{f.name}`").cast(types[f.name.lower()]).alias(fields[f.name.lower()][0].name) for f in frame.schema.fields])
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(cast, frames))
 
 
 def match_on_key_sets(

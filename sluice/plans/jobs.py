@@ -13,9 +13,12 @@ trusted tables into the 37-column report, published to Parquet and to a warehous
 
 from __future__ import annotations
 
+import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from sluice.session import fresh_dir
 from sluice.sinks.jdbc import Warehouse, replace_jdbc_table
 from sluice.sinks.parquet import replace_parquet
 from sluice.sources.delimited import SOURCE_FILE, DelimitedDialect, scan_delimited
-from sluice.sources.files import LandedFile, delete_own, list_landed_files, path_exists, qualify
+from sluice.sources.files import LandedFile, delete_own, list_landed_files, path_exists, qualify, read_text_file, write_text_file
 from sluice.sources.layouts import FileLayout, file_layouts
 
 log = logging.getLogger(__name__)
@@ -203,16 +206,48 @@ def report_path(root: str) -> str:
 # Every job reads the landed files under ``root`` and writes its zone there too, or under ``out``: a
 # table that somebody still reads needs a folder of its own, since the next run replaces it.
 
+_RULES = 1  # raise this when a cleaning rule changes, so that refreshes write the trusted tables anew
+
+
+def _inputs(spark: SparkSession, root: str, dataset: str) -> str:
+    """A fingerprint of a dataset's landed files and of the rules that clean them."""
+    files = [(f.path, f.size, f.modified_ms) for f in landed_files(spark, root, dataset)]
+    return sha256(json.dumps([_RULES, files]).encode()).hexdigest()
+
+
+def _ledger(out: str, dataset: str) -> str:
+    return f"{out.rstrip('/')}/{S.ZONE_TRUSTED}/_stages/{dataset}.json"
+
+
+def _note(spark: SparkSession, out: str, dataset: str, inputs: str, **counts: int) -> None:
+    """Note that the trusted table of a dataset is finished, and from which files."""
+    write_text_file(spark, _ledger(out, dataset), json.dumps({"inputs": inputs, "counts": counts}))
+
+
+def finished_stage(spark: SparkSession, root: str, out: str, dataset: str) -> dict[str, int] | None:
+    """The row counts of a trusted table that was written from just the files that are landed now; None if it
+    has to be written."""
+    noted = read_text_file(spark, _ledger(out, dataset))
+    if noted is None or not path_exists(spark, trusted_path(out, dataset)):
+        return None
+    entry = json.loads(noted)
+    return entry["counts"] if entry["inputs"] == _inputs(spark, root, dataset) else None
+
+
 def run_trusted_banks(spark: SparkSession, root: str, out: str | None = None) -> int:
     """Write trust-data/bancos from the landed bank files; returns and logs the row count."""
+    inputs = _inputs(spark, root, S.BANKS)
     rows = replace_parquet(trusted_banks_from(spark, root), trusted_path(out or root, S.BANKS))
+    _note(spark, out or root, S.BANKS, inputs, rows=rows)
     log.info("trusted banks: %s rows", rows)
     return rows
 
 
 def run_trusted_employers(spark: SparkSession, root: str, out: str | None = None) -> int:
     """Write trust-data/empregados from both kinds of employer file; returns the row count."""
+    inputs = _inputs(spark, root, S.EMPLOYERS)
     rows = replace_parquet(trusted_employers_from(spark, root), trusted_path(out or root, S.EMPLOYERS))
+    _note(spark, out or root, S.EMPLOYERS, inputs, rows=rows)
     log.info("trusted employers: %s rows", rows)
     return rows
 
@@ -231,6 +266,7 @@ class ComplaintRun:
 
 def run_trusted_complaints(spark: SparkSession, root: str, out: str | None = None) -> ComplaintRun:
     """Write trust-data/reclamacoes; with no matching file, warn and write nothing."""
+    inputs = _inputs(spark, root, S.COMPLAINTS)
     raw = scan_dataset(spark, root, S.COMPLAINTS)
     if raw is None:
         log.warning("no complaint file matched; trust-data/%s left as it was", S.COMPLAINTS)
@@ -239,6 +275,7 @@ def run_trusted_complaints(spark: SparkSession, root: str, out: str | None = Non
     raw = raw.observe(concatenated, F.count(F.lit(1)).alias("rows"), F.expr(_ROWS_PER_FILE).alias("per_file"))
     rows = replace_parquet(clean_complaints(raw), trusted_path(out or root, S.COMPLAINTS))
     n_raw = int(concatenated.get["rows"])
+    _note(spark, out or root, S.COMPLAINTS, inputs, rows=rows, concatenated=n_raw)
     for found in concatenated.get["per_file"]:
         log.info("complaints: %s rows in %s", found["count"], found["item"])
     log.info("complaints: %s records concatenated, %s trusted rows", n_raw, rows)
@@ -287,12 +324,21 @@ class RefreshRun:
 def refresh(spark: SparkSession, root: str, warehouse: Warehouse | None = None, out: str | None = None) -> RefreshRun:
     """Full refresh: the three trusted jobs run together; the delivery job runs only once all
     three have succeeded. Every write replaces its target, so a stopped run that is started
-    again ends in the same state as one clean run."""
+    again ends in the same state as one clean run. Trusted tables that an earlier run finished from the
+    same files are kept as they are."""
     out = out or root
+
+    def unless_finished(dataset, run, kept):
+        counts = finished_stage(spark, root, out, dataset)
+        if counts is None:
+            return run(spark, root, out)
+        log.info("trusted %s: finished before from the same files, %s rows", dataset, counts["rows"])
+        return kept(**counts)
+
     with ThreadPoolExecutor(max_workers=3) as pool:
-        banks = pool.submit(run_trusted_banks, spark, root, out)
-        employers = pool.submit(run_trusted_employers, spark, root, out)
-        complaints = pool.submit(run_trusted_complaints, spark, root, out)
+        banks = pool.submit(unless_finished, S.BANKS, run_trusted_banks, lambda rows: rows)
+        employers = pool.submit(unless_finished, S.EMPLOYERS, run_trusted_employers, lambda rows: rows)
+        complaints = pool.submit(unless_finished, S.COMPLAINTS, run_trusted_complaints, partial(ComplaintRun, True))
         n_banks, n_employers, complaint_run = banks.result(), employers.result(), complaints.result()
     run = RefreshRun()
     if not complaint_run.written:

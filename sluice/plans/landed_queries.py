@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.headers import header_names
 from sluice.functions.text import NULL_TOKENS, null_tokens_to_null
+from sluice.operators.combine import union_by_name
 from sluice.plans import jobs, regression
 from sluice.plans import schema as S
 from sluice.plans.complaint_facts import quarter_of
@@ -78,6 +80,25 @@ def landed_type_inference(spark: SparkSession, root: str, out: str | None = None
     return reduce(DataFrame.unionByName, found)
 
 
+def union_employer_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Both kinds of employer file, those that name banks by tax ID and those that don't, stacked by column
+    name. Each kind has the types found in its own records; where they differ, the common one holds both."""
+    files = jobs.landed_files(spark, root, S.EMPLOYERS)
+    separator = jobs.DIALECTS[S.EMPLOYERS].separator
+    kinds: dict[bool, list[LandedFile]] = {}
+    layouts = jobs.dataset_layouts(spark, root, S.EMPLOYERS, files)
+    for f in files:
+        if f.path in layouts:
+            kinds.setdefault("CNPJ" in header_names(layouts[f.path].header, separator), []).append(f)
+    typed = []
+    for own in kinds.values():
+        records = jobs.scan_dataset(spark, root, S.EMPLOYERS, files=own)
+        typed.append(with_types(records, {r.column_name: r.type for r in infer_types(records).collect()}))
+    if not typed:
+        raise jobs.NoFilesFound(f"no employer file under {root}")
+    return union_by_name(typed)
+
+
 def union_files_by_header(spark: SparkSession, root: str) -> DataFrame:
     """Every complaint record as decoded text, each file bound by its own header."""
     return _text_scan(spark, root, S.COMPLAINTS, COMPLAINT_TEXT)
