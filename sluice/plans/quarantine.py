@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.text import null_tokens_to_null, pad_key_or_null, strip_whitespace
+from sluice.functions.text import empty_to_null, null_tokens_to_null, pad_key_or_null, strip_whitespace
 from sluice.plans import schema as S
 from sluice.plans.complaint_facts import TOKENS_SQL, key_sql, strip_sql
 from sluice.sinks.parquet import replace_parquet
@@ -20,11 +20,13 @@ COMPLAINT_COUNTS = [c for c in S.COMPLAINT_COLUMNS if c.startswith("QUANTIDADE")
 
 
 def _clean(name: str) -> Column:
-    """A record's value, NULL if missing. Customer counts may have white space around them."""
+    """A record's value, NULL if missing. Customer counts may be blank or have white space around them, but
+    missing-value tokens may not: ``' NA '`` is no count, and the trusted job would fail on it."""
     text = F.col(name.lower())
     if name == "CNPJ_IF":
         return pad_key_or_null(text)
-    return null_tokens_to_null(strip_whitespace(text) if name in S.CUSTOMER_COUNTS else text)
+    value = null_tokens_to_null(text)
+    return empty_to_null(strip_whitespace(value)) if name in S.CUSTOMER_COUNTS else value
 
 
 def fault_reasons(lines: DataFrame) -> DataFrame:
@@ -64,8 +66,8 @@ def quarantine_complaints(lines: DataFrame, out: str) -> DataFrame:
 
 
 def _bad_count_sql(name: str) -> str:
-    text = strip_sql(name.lower()) if name in S.CUSTOMER_COUNTS else name.lower()
-    return f"coalesce({text} NOT IN {TOKENS_SQL} AND (NOT regexp_full_match({text}, '[0-9]+') OR TRY_CAST({text} AS BIGINT) IS NULL), false)"
+    text = f"NULLIF({strip_sql(name.lower())}, '')" if name in S.CUSTOMER_COUNTS else name.lower()
+    return f"coalesce({name.lower()} NOT IN {TOKENS_SQL} AND {text} IS NOT NULL AND (NOT regexp_full_match({text}, '[0-9]+') OR TRY_CAST({text} AS BIGINT) IS NULL), false)"
 
 
 COMPLAINT_QUARANTINE_SQL = f"""

@@ -63,11 +63,13 @@ def test_quarantine_names_every_reason(spark, scratch):
         ("c", 3, _record("7", year="23", **{customers: "9" * 20})),
         ("c", 4, _record("7", quarter="5º", **{total: "NA"})),
         ("c", 5, _record("7", year="2023\n")),
+        ("c", 6, _record("7", **{customers: " NA "})),
+        ("c", 7, _record("7", **{customers: " \u00a0"})),
     ])
     found = quarantine.quarantine_complaints(lines, scratch)
-    assert {r.LINE_NO: r.reasons for r in found.collect()} == {2: "count,key", 3: "count,period", 4: "period", 5: "period"}
+    assert {r.LINE_NO: r.reasons for r in found.collect()} == {2: "count,key", 3: "count,period", 4: "period", 5: "period", 6: "count"}
     accepted = spark.read.parquet(f"{scratch}/accepted").collect()
-    assert [(r.LINE_NO, r.CNPJ_IF, r.QUANTIDADE_DE_CLIENTES_CCS) for r in accepted] == [(1, "00000007", 12)]
+    assert sorted((r.LINE_NO, r.CNPJ_IF, r.QUANTIDADE_DE_CLIENTES_CCS) for r in accepted) == [(1, "00000007", 12), (7, "00000007", None)]
 
 
 def test_keyless_complaints_find_the_only_institution_of_their_name(spark, banks):
