@@ -15,6 +15,7 @@ from sluice.plans import jobs
 from sluice.plans import schema as S
 from sluice.plans.complaint_facts import key_sql, registry_keys, strip_sql, TOKENS_SQL, zero_fill_sql
 from sluice.sinks.parquet import replace_parquet
+from sluice.sinks.versions import new_version
 from sluice.sources.delimited import LINE_NO, SOURCE_FILE
 
 
@@ -73,12 +74,13 @@ def write_history(bank_lines: DataFrame, files: DataFrame, out: str) -> DataFram
 
 
 def write_star_schema(bank_lines: DataFrame, employer_lines: DataFrame, complaint_lines: DataFrame, files: DataFrame, out: str) -> DataFrame:
-    """Write ``banks``, ``employers`` and ``complaints`` under ``out`` and return the complaints. Each
-    finds exactly one row of ``banks`` by (CNPJ, VALID_FROM)."""
-    history = write_history(bank_lines, files, out)
-    replace_parquet(bank_employers(bank_lines, employer_lines), f"{out}/employers")
-    replace_parquet(complaints_by_bank_version(complaint_lines, files, history), f"{out}/complaints")
-    return history.sparkSession.read.parquet(f"{out}/complaints")
+    """Write ``banks``, ``employers`` and ``complaints`` as a new version under ``out`` and return the
+    complaints. Each finds exactly one row of ``banks`` by (CNPJ, VALID_FROM), so readers must take all
+    tables from one version: see ``sluice.sinks.versions.current_version``."""
+    with new_version(bank_lines.sparkSession, out) as version:
+        history = version.write("banks", bank_registry_history(bank_lines, files))
+        version.write("employers", bank_employers(bank_lines, employer_lines))
+        return version.write("complaints", complaints_by_bank_version(complaint_lines, files, history))
 
 
 # --- reference SQL (DuckDB, over the record tables registered as views) ---------------------

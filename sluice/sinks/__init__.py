@@ -1,7 +1,8 @@
-"""Writers: Parquet table replacement, bulk CSV export and an all-or-nothing JDBC table swap."""
+"""Writers: Parquet table replacement, versions of table groups, bulk CSV export and an all-or-nothing JDBC table swap."""
 
 from sluice.sinks.parquet import replace_parquet
 from sluice.sinks.bulk_csv import read_bulk_csv, write_bulk_csv
 from sluice.sinks.jdbc import Warehouse, replace_jdbc_table
+from sluice.sinks.versions import current_version, expired_versions, new_version
 
-__all__ = ["replace_parquet", "read_bulk_csv", "write_bulk_csv", "Warehouse", "replace_jdbc_table"]
+__all__ = ["replace_parquet", "read_bulk_csv", "write_bulk_csv", "Warehouse", "replace_jdbc_table", "current_version", "expired_versions", "new_version"]
