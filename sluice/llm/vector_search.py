@@ -7,13 +7,15 @@ of the sum are selected from its most significant slice downward. The lower bits
 leaves out, can change a score by a known amount at most, so every row within that amount of the
 last place is resolved exactly.
 
-Rows and queries are both dealt into bounded blocks; each pair of blocks is one unit of work and
-returns k rows per query.
+Rows and queries are both dealt into bounded blocks. A task indexes one block of rows once, lets a block
+of queries pass by and returns k rows for each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -147,7 +149,38 @@ class BitSlicedIndex:
         return at_least(sums, rows, last_place(sums, rows, k) - error)
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, rows_per_block: int = 1 << 16, queries_per_block: int = 1 << 11) -> DataFrame:
+def _matrix(batch: pa.RecordBatch | pa.Table, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors, filled up with zeros or cut to ``width`` (the longest vector's, if not given)."""
+    lists = [c for c in pa.chunked_array(batch.column("v")).chunks if len(c)]
+    lengths = np.concatenate([np.diff(c.offsets.to_numpy()) for c in lists])
+    values = np.zeros((len(lengths), max(int(lengths.max()), width or 0)), np.int64)
+    values[np.arange(values.shape[1]) < lengths[:, None]] = np.concatenate([c.flatten().to_numpy() for c in lists])
+    return np.asarray(batch.column("vec_id")), np.ascontiguousarray(values[:, :width])
+
+
+def search_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Answer queries from one block. Its rows come first and are indexed once; the queries behind them
+    (``asks``) then pass by in batches."""
+    rows, index = [], None
+    for batch in batches:
+        n_rows = len(batch) - batch.column("asks").true_count
+        if n_rows:
+            rows.append(batch.slice(0, n_rows))
+        probes = batch.slice(n_rows)
+        if not len(probes) or not (rows or index):
+            continue
+        if index is None:
+            index = BitSlicedIndex.build(*_matrix(pa.Table.from_batches(rows)))
+            rows.clear()
+        found = []
+        for query_id, query in zip(*_matrix(probes, index.values.shape[1]), strict=True):
+            ids, scores = index.search(query, k, query_id)
+            found.append((np.full(len(ids), query_id), ids, scores))
+        columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+
+def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, rows_per_block: int = 1 << 16, queries_per_block: int = 1 << 18) -> DataFrame:
     """The k rows with the highest integer inner product for every query row.
 
     ``vectors`` has ``vec_id`` and ``embedding``; each component x becomes ``floor(scale * x)``.
@@ -156,6 +189,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, ro
     candidates. Rows without id, and vectors that are null, empty or hold a null or non-finite
     component, take no part. Repeated rows of an id count once, with the greatest vector. Shorter
     vectors are filled up with zeros.
+
+    ``rows_per_block`` bounds a task's memory and ``queries_per_block`` its time, so that little is repeated
+    when an executor is lost. All rows are sent once for each block of queries.
     """
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -163,33 +199,21 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, ro
     whole = whole.select(F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v * scale)).alias("v"), is_query.alias("q"))
     whole = whole.groupBy("vec_id").agg(F.max("v").alias("v"), F.max("q").alias("q"))
     rows, queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
-    row_blocks, query_blocks = rows // rows_per_block + 1, queries // queries_per_block + 1
-    # Each row meets each block of queries and each query each block of rows.
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(row_blocks)).alias("row_block")
-    asked = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).alias("query_block")
-    index = whole.select("vec_id", "v", block, F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
-    probes = whole.where("q").select("vec_id", "v", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))).alias("row_block"), asked)
-
-    def matrix(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-        lists = table.column("v").combine_chunks()
-        lengths = np.diff(lists.offsets.to_numpy())
-        values = np.zeros((len(lengths), width), np.int64)
-        values[np.arange(width) < lengths[:, None]] = lists.flatten().to_numpy()
-        return table.column("vec_id").to_numpy(), values
-
-    def run(rows: pa.Table, probes: pa.Table) -> pa.Table:
-        found = []
-        if len(rows) and len(probes):
-            width = max(int(np.diff(t.column("v").combine_chunks().offsets.to_numpy()).max()) for t in (rows, probes))
-            built = BitSlicedIndex.build(*matrix(rows, width))
-            for query_id, query in zip(*matrix(probes, width), strict=True):
-                ids, scores = built.search(query, k, query_id)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.array([], np.int64)] * 3
-        return pa.Table.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
-
-    pairs = index.groupBy("row_block", "query_block").cogroup(probes.groupBy("row_block", "query_block"))
-    best = pairs.applyInArrow(run, "query_id long, vec_id long, score long")
+    # Small tables are dealt to all cores, in blocks that are still worth an index.
+    spread = min(vectors.sparkSession.sparkContext.defaultParallelism, rows // 4096 + 1)
+    row_blocks, query_blocks = max(rows // rows_per_block + 1, spread), queries // queries_per_block + 1
+    # Each row meets each block of queries and each query each block of rows; a pair of blocks is a partition.
+    row_block = F.pmod(F.xxhash64("vec_id"), F.lit(row_blocks)).cast("int")
+    query_block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).cast("int")
+
+    def copies(n: int, pair: Callable[[Column], Column], asks: bool) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.struct(pair(i).alias("pair"), F.lit(asks).alias("asks")))
+
+    indexed = copies(query_blocks, lambda i: row_block * query_blocks + i, False)
+    asking = copies(row_blocks, lambda i: i * query_blocks + query_block, True)
+    dealt = whole.select("vec_id", "v", F.inline(F.when(F.col("q"), F.concat(indexed, asking)).otherwise(indexed)))
+    dealt = dealt.repartitionById(row_blocks * query_blocks, "pair").sortWithinPartitions("asks")
+    best = dealt.select("vec_id", "v", "asks").mapInArrow(partial(search_block, k=k), "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

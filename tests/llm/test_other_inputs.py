@@ -22,6 +22,23 @@ def test_top_k_equals_brute_force(spark):
         assert not found
 
 
+def test_queries_pass_an_index_in_batches(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in rng.integers(-9, 9, 1 + i % 7)]) for i in range(200)]  # vectors of many lengths
+    whole = {i: np.pad(np.array(v, int), (0, 7 - len(v))) for i, v in rows}
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, 7)
+        vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found = vector_search.top_k(vectors, F.col("vec_id") % 3 == 0, k=4, scale=1, rows_per_block=64, queries_per_block=30).collect()
+    finally:
+        spark.conf.set(setting, before)
+    want = {(q, rank, i, -s) for q in range(0, 200, 3)
+            for rank, (s, i) in enumerate(sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:4], 1)}
+    assert set(map(tuple, found)) == want and len(found) == len(want)
+
+
 def test_documents_across_blocks(spark, tmp_path):
     files = {"a.bin": [[1, 2], [], [3] * 25, [4]], "b.bin": [[5] * 9], "c.bin": []}
     for name, docs in files.items():
