@@ -202,7 +202,7 @@ def heavy_hitter_institutions(lines: DataFrame, min_share: float = 0.01) -> Data
     keyed = complaint_records(lines, []).where(F.col("key").isNotNull())
     n_all = keyed.select(F.count(F.lit(1))).scalar()
     per_key = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
-    return per_key.where(F.col("n_records") >= F.lit(min_share) * n_all).select(
+    return per_key.where(F.col("n_records") / n_all >= F.lit(min_share)).select(
         "key", "n_records", (F.col("n_records") / n_all).cast("double").alias("share")
     )
 

@@ -50,7 +50,7 @@ def complaint_records(lines: DataFrame, counts: list[str] | None = None) -> Data
         "key": pad_key_or_null(F.col("cnpj_if")),
         "year": year,
         "quarter": quarter,
-        "qidx": year * 4 + quarter - 1,
+        "qidx": year.cast("long") * 4 + quarter - 1,
     }
     for name in wanted:
         derived[name] = parse_count_stripped_tokens(F.col(COUNT_SOURCES[name]), COUNT_SOURCES[name])
@@ -111,6 +111,6 @@ COMPLAINT_RECORDS_SQL = (
     + ", ".join(f"{count_sql(src)} AS {name}" for name, src in COUNT_SOURCES.items())
     + " FROM complaint_lines)"
 )
-KEYED_QUARTERS_SQL = f"(SELECT *, year * 4 + quarter - 1 AS qidx FROM {COMPLAINT_RECORDS_SQL} WHERE key IS NOT NULL AND year IS NOT NULL AND quarter IS NOT NULL)"
+KEYED_QUARTERS_SQL = f"(SELECT *, CAST(year AS BIGINT) * 4 + quarter - 1 AS qidx FROM {COMPLAINT_RECORDS_SQL} WHERE key IS NOT NULL AND year IS NOT NULL AND quarter IS NOT NULL)"
 _REGISTRY_CNPJ = "NULLIF(cnpj, '')"
 REGISTRY_KEYS_SQL = f"(SELECT *, {zero_fill_sql(_REGISTRY_CNPJ)} AS cnpj_key FROM bank_lines)"
