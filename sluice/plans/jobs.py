@@ -31,6 +31,7 @@ from sluice.plans import schema as S
 from sluice.session import fresh_dir
 from sluice.sinks.jdbc import Warehouse, replace_jdbc_table
 from sluice.sinks.parquet import replace_parquet
+from sluice.sinks.versions import new_version
 from sluice.sources.delimited import SOURCE_FILE, DelimitedDialect, scan_delimited
 from sluice.sources.files import LandedFile, delete_own, list_landed_files, path_exists, qualify, read_text_file, write_text_file
 from sluice.sources.layouts import FileLayout, file_layouts
@@ -362,12 +363,24 @@ def refresh(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
     return run
 
 
+def refresh_as_version(spark: SparkSession, root: str, warehouse: Warehouse | None = None, keep: int = 3) -> RefreshRun:
+    """Full refresh into a new version under ``<root>/versions``: the trusted tables and the report become
+    current together once all are written and the warehouse is loaded. Readers find them with
+    ``current_version(spark, f"{root}/versions").folder`` as the root of the zones.
+
+    Unlike ``refresh``, this never moves a table, which would copy it on object stores, but it writes the
+    trusted tables anew each time."""
+    with new_version(spark, f"{root.rstrip('/')}/versions", keep) as version:
+        return refresh(spark, root, warehouse, out=version.folder)
+
+
 STEPS = {
     "bancos": lambda spark, root, warehouse: run_trusted_banks(spark, root),
     "empregados": lambda spark, root, warehouse: run_trusted_employers(spark, root),
     "reclamacoes": lambda spark, root, warehouse: run_trusted_complaints(spark, root),
     "join_and_load": run_delivery,
     "refresh": refresh,
+    "refresh_as_version": refresh_as_version,
 }
 
 

@@ -20,6 +20,12 @@ from sluice.sources.files import delete_own, list_paths, path_exists, qualify, w
 log = logging.getLogger(__name__)
 
 _written: set[str] = set()  # folders of versions that this process wrote
+_open: set[str] = set()  # and of those it is writing now
+
+
+def in_new_version(path: str) -> bool:
+    """Whether ``path`` lies in a version that this process hasn't finished yet, so that nobody reads it."""
+    return any(path.startswith(f"{folder}/") for folder in _open)
 
 
 @dataclass(frozen=True)
@@ -67,12 +73,15 @@ def new_version(spark: SparkSession, root: str, keep: int = 3) -> Iterator[Versi
         raise ValueError("keep at least one version")
     root = qualify(spark, root)
     version = Version(spark, f"{root}/{uuid.uuid4().hex}")
+    _open.add(version.folder)
     try:
         yield version
     except BaseException:
         if path_exists(spark, version.folder):
             delete_own(spark, version.folder)
         raise
+    finally:
+        _open.remove(version.folder)
     markers = _markers(spark, root)
     number = int(markers[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if markers else 1
     write_text_file(spark, f"{root}/_versions/{number:010d}-{version.folder.rsplit('/', 1)[1]}", "")

@@ -8,6 +8,8 @@ from sluice.operators.combine import union_by_name
 from sluice.plans import jobs
 from sluice.plans import landed_queries as lq
 from sluice.plans import schema as S
+from sluice.sinks import parquet
+from sluice.sinks.versions import current_version, versions
 
 FILES = {
     "bancos/a.tsv": "SEGMENTO\tCNPJ\tNOME\nS1\t1\tALFA\nS1\t1\tALFA\n",
@@ -64,3 +66,28 @@ def test_both_kinds_of_employer_file(spark, scratch):
     found = lq.union_employer_sources(spark, scratch)
     assert dict(found.dtypes) | {"CNPJ": "string", "REVIEWS_COUNT": "double", "GERAL": "string"} == dict(found.dtypes)
     assert sorted((r.CNPJ or "", r.SEGMENTO or "", r.REVIEWS_COUNT, r.GERAL) for r in found.collect()) == [("", "S1", 12.5, "n/d"), ("007", "", 12.0, "4.5")]
+
+
+def test_a_refresh_publishes_its_tables_together(spark, scratch, monkeypatch):
+    for path, text in FILES.items():
+        _land(scratch, path, text)
+    monkeypatch.setattr(parquet, "rename", lambda *a: pytest.fail("a table was moved"))
+    folder = f"{scratch}/versions"
+
+    def rows():
+        root = current_version(spark, folder).folder
+        paths = [jobs.trusted_path(root, S.COMPLAINTS), jobs.report_path(root)]
+        return [spark.read.parquet(path).count() for path in paths]
+
+    run = jobs.run_step(spark, scratch, "refresh_as_version")
+    assert rows() == [2, run.stage_rows["report"]] == [2, 4]  # no employer by tax ID and one by name, for each complaint
+
+    _land(scratch, "reclamacoes/b.csv", "ANO;CNPJ_IF\n2023;1\n")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "run_delivery", lambda *a: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            jobs.refresh_as_version(spark, scratch)
+    assert rows() == [2, run.stage_rows["report"]]
+    for _ in range(3):
+        later = jobs.refresh_as_version(spark, scratch, keep=2)
+    assert rows() == [3, later.stage_rows["report"]] and len(versions(spark, folder)) == 2
