@@ -50,6 +50,26 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(cast, frames))
 
 
+def _left_join(left: DataFrame, right: DataFrame, keys: dict[str, str], payload: list[str]) -> DataFrame:
+    """``left LEFT JOIN right``, where ``keys`` names the column of ``right`` for each of ``left``; keeps
+    ``payload`` of ``right``.
+
+    It is planned as an inner join plus an anti join on the distinct keys of ``right``: an inner join
+    lets adaptive execution broadcast a small left side or split a hot key of ``right`` across tasks,
+    which a left outer join with a skewed right side cannot do.
+    """
+    names = [f"_key{i}" for i in range(len(keys))]
+    partner = right.select(*[F.col(c).alias(name) for c, name in zip(keys.values(), names, strict=True)], *payload).dropna(subset=names)
+    known = partner.select(*names).distinct()
+
+    def same(other: DataFrame) -> F.Column:
+        return reduce(lambda a, b: a & b, [left[c] == other[name] for c, name in zip(keys, names, strict=True)])
+
+    matched = left.join(partner, same(partner), "inner").select(*left.columns, *payload)
+    nulls = [F.lit(None).cast(partner.schema[c].dataType).alias(c) for c in payload]
+    return matched.unionByName(left.join(known, same(known), "left_anti").select(*left.columns, *nulls))
+
+
 def match_on_key_sets(
     left: DataFrame,
     right: DataFrame,
@@ -65,10 +85,7 @@ def match_on_key_sets(
     equi-join (NULL never matches), so no branch plans as a nested loop.
     """
     base = left.select(*left_columns)
-    branches = []
-    for keys in key_sets:
-        partner = right.select(*keys, *payload)
-        branches.append(base.join(partner, on=keys, how="left").select(*left_columns, *payload))
+    branches = [_left_join(base, right, {key: key for key in keys}, payload) for keys in key_sets]
     return reduce(lambda a, b: a.unionByName(b), branches).distinct()
 
 
@@ -81,15 +98,7 @@ def fan_out_facts(
 ) -> DataFrame:
     """``left LEFT JOIN facts ON left_key = fact_key``, keeping ``fact_columns`` of the facts.
 
-    Each left row repeats once per matching fact and appears once, NULL-padded, without one.
-    It is planned as an inner join plus an anti join on the facts' distinct keys: an inner join
-    lets adaptive execution broadcast a small left side or split a hot fact key across tasks,
-    which a left outer join with a skewed right side cannot do.
+    Each left row repeats once per matching fact and appears once, NULL-padded, without one. An empty key
+    matches nothing.
     """
-    facts = facts.where(F.col(fact_key).isNotNull() & (F.col(fact_key) != "")).select(fact_key, *fact_columns)
-    matched = left.join(facts, left[left_key] == facts[fact_key], "inner").drop(facts[fact_key])
-    fact_keys = facts.select(F.col(fact_key).alias("_fact_key")).distinct()
-    alone = left.join(fact_keys, left[left_key] == fact_keys["_fact_key"], "left_anti")
-    nulls = [F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_columns]
-    alone = alone.select(*left.columns, *nulls)
-    return matched.select(*left.columns, *fact_columns).unionByName(alone)
+    return _left_join(left, facts.where(F.col(fact_key) != ""), {left_key: fact_key}, fact_columns)

@@ -19,6 +19,7 @@ def test_report_plan_from_trusted_tables(spark, scratch):
     plan = _plan(report)
     for forbidden in ("NestedLoopJoin", "CartesianProduct", "EvalPython", "ArrowEvalPython"):
         assert forbidden not in plan
+    assert "LeftOuter" not in plan  # such a join would leave a hot key to one task
     assert "isnotnull(CNPJ_IF" in plan.replace(" ", "") or "IsNotNull(CNPJ_IF)" in plan
     assert report.count() == 1
 
