@@ -119,3 +119,13 @@ def test_layouts_are_found_once(spark, scratch, monkeypatch):
     _write(scratch, "b.csv", "C;D\n1;2\n")
     assert len(find()) == 2 and [p[-5:] for p in opened] == ["b.csv"]
     assert len(find()) == 2 and len(opened) == 1
+
+
+def test_plan_does_not_grow_with_layouts(spark, scratch):
+    # Made-up records in 60 files that each have a column of their own, in turn before and after the others.
+    for i in range(60):
+        own, value = f"Extra {i}", f"x{i}"
+        _write(scratch, f"{i:02}.csv", f"{own};A;B\n{value};1;{i}\n" if i % 2 else f"B;A;{own}\n{i};1;{value}\n")
+    df = _scan(spark, scratch)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("csv") == 1
+    assert sorted((int(r.B), r.A, r[f"EXTRA_{r.B}"], sum(v is not None for v in r)) for r in df.collect()) == [(i, "1", f"x{i}", 4) for i in range(60)]
