@@ -69,6 +69,12 @@ def test_lenient_numbers(spark):
     assert _apply(spark, ["4.1", "4,1", "n/d", "1998", "1998.0", ""], try_double) == [4.1, None, None, 1998.0, 1998.0, None]
 
 
+def test_a_sound_count_is_stripped_three_times_at_most(spark, capsys):
+    spark.range(1).select(parse_count(F.col("id").cast("string"), "n")).explain()
+    for_sound_values = capsys.readouterr().out.split("raise_error")[0]
+    assert 1 <= for_sound_values.count("trim(cast(id#") <= 3
+
+
 @pytest.mark.parametrize(
     "raw, expected",
     [
