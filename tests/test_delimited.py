@@ -53,6 +53,15 @@ def test_empty_header_only_missing_columns_and_blank_header(spark, scratch):
     assert [(r.A, r.B, r.C, r.UNNAMED_2) for r in rows] == [("1", "2", None, None)]
 
 
+def test_paths_of_records_are_not_decoded_to_find_their_header(spark, scratch, capsys):
+    _write(scratch, "a b%c+d.csv", "A;B\n1;2\n")
+    df = _scan(spark, scratch)
+    assert [tuple(r) for r in df.collect()] == [("a b%c+d.csv", "1", "2")]
+    df.explain()
+    reading = capsys.readouterr().out.rsplit("HashJoin", 1)[1]
+    assert "FileScan csv" in reading and "decode" not in reading
+
+
 def test_longer_record_is_rejected(spark, scratch):
     _write(scratch, "long.csv", "A;B\n1;2;3\n")
     with pytest.raises(PySparkException, match="more fields than its header"):
