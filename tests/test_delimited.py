@@ -138,3 +138,14 @@ def test_plan_does_not_grow_with_layouts(spark, scratch):
     df = _scan(spark, scratch)
     assert df._jdf.queryExecution().optimizedPlan().toString().count("csv") == 1
     assert sorted((int(r.B), r.A, r[f"EXTRA_{r.B}"], sum(v is not None for v in r)) for r in df.collect()) == [(i, "1", f"x{i}", 4) for i in range(60)]
+
+
+def test_chosen_columns_and_order(spark, scratch):
+    for name, text in (("a", "B;A\n1;2\n3;4\n"), ("b", "a;C\n5;6\n")):
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(text)
+    paths = [f"file:{scratch}/{name}.csv" for name in "ab"]
+    rows = scan_delimited(spark, paths, SEMI, with_order=True, columns=["A", "D"])
+    assert set(rows.columns) == {"SOURCE_FILE", "LINE_NO", "A", "D"}
+    assert [(r.A, r.D) for r in rows.orderBy("SOURCE_FILE", "LINE_NO").collect()] == [("2", None), ("4", None), ("5", None)]
+    assert "Window" not in rows._jdf.queryExecution().toString()  # nothing is numbered for it
