@@ -91,3 +91,15 @@ def test_a_refresh_publishes_its_tables_together(spark, scratch, monkeypatch):
     for _ in range(3):
         later = jobs.refresh_as_version(spark, scratch, keep=2)
     assert rows() == [3, later.stage_rows["report"]] and len(versions(spark, folder)) == 2
+
+
+def test_trusted_tables_without_complaints_or_a_report(spark, scratch):
+    for path, text in FILES.items():
+        if not path.startswith(S.COMPLAINTS):
+            _land(scratch, path, text)
+    assert jobs.refresh_trusted(spark, scratch, datasets=(S.BANKS, S.EMPLOYERS)) == [1, 2]
+    row = lq.employer_rating_summary(spark, scratch).first()
+    assert (row.SEGMENTO, row.n_rows, row.n_banks) == ("S1", 1, 1)
+    assert [(r.match_case, r.n_banks) for r in lq.match_case_breakdown(spark, scratch).collect()] == [("name_only", 1)]
+    assert sorted(os.listdir(f"{scratch}/trust-data")) == ["_layouts", "_stages", S.BANKS, S.EMPLOYERS]
+    assert not os.path.exists(jobs.report_path(scratch))
