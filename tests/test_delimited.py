@@ -149,3 +149,17 @@ def test_chosen_columns_and_order(spark, scratch):
     assert set(rows.columns) == {"SOURCE_FILE", "LINE_NO", "A", "D"}
     assert [(r.A, r.D) for r in rows.orderBy("SOURCE_FILE", "LINE_NO").collect()] == [("2", None), ("4", None), ("5", None)]
     assert "Window" not in rows._jdf.queryExecution().toString()  # nothing is numbered for it
+
+
+def test_looking_up_many_files_takes_few_tasks(spark, scratch):
+    for i in range(60):
+        _write(scratch, f"{i:02}.csv", f"A;B\n{i};1\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, sc = spark.conf.get(setting), spark.sparkContext
+    sc.setJobGroup("many-files", "")
+    df = _scan(spark, scratch)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("many-files") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * sc.defaultParallelism
+    assert spark.conf.get(setting) == before and df.count() == 60
